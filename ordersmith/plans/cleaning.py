@@ -318,3 +318,187 @@ def rejects_by_day(table_name: str, judged: DataFrame) -> DataFrame:
         F.col("rejected").cast("long").alias("rejected"),
         (F.col("rejected") / F.col("_day_rows")).cast("double").alias("share"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of tables
+
+
+def clean_customers_job(spark, folder: str) -> DataFrame:
+    return kept_customers(judge_customers(read_table(spark, folder, "customer_rows")))
+
+
+def clean_orders_job(spark, folder: str) -> DataFrame:
+    customers = kept_customers(judge_customers(read_table(spark, folder, "customer_rows")))
+    return kept_orders(judge_orders(read_table(spark, folder, "order_rows"), customers))
+
+
+def clean_order_items_job(spark, folder: str) -> DataFrame:
+    return JudgedBatch.from_folder(spark, folder).kept()["order_item_rows"]
+
+
+def row_count_audit_job(spark, folder: str) -> DataFrame:
+    judged = JudgedBatch.from_folder(spark, folder).judged()
+    parts = [outcome_counts(t, j) for t, j in judged.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def reject_counts_by_day_job(spark, folder: str) -> DataFrame:
+    judged = JudgedBatch.from_folder(spark, folder).judged()
+    parts = [rejects_by_day(t, j) for t, j in judged.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def write_quarantine(batch: JudgedBatch, folder: str) -> dict[str, str]:
+    """Write each feed's rejected rows, whole and with their reason, below ``folder``."""
+    paths = {}
+    for table, judged in batch.judged().items():
+        path = f"{folder.rstrip('/')}/{table}"
+        rejects = rejected_rows(judged).select(*FEED_COLUMNS[table], "reject_reason")
+        rejects.write.mode("overwrite").parquet(path)
+        paths[table] = path
+    return paths
+
+
+def quarantine_rejects_job(spark, folder: str) -> DataFrame:
+    """Write the quarantine tables to a fresh work folder and return their ids."""
+    from ordersmith.session import new_work_dir
+
+    paths = write_quarantine(JudgedBatch.from_folder(spark, folder), new_work_dir(spark, "quarantine"))
+    parts = [quarantine_projection(t, spark.read.parquet(p)) for t, p in paths.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB SQL over tables of the same names)
+
+
+def _judged_sql() -> str:
+    from ordersmith.plans.fields import (
+        active_flag_sql,
+        country_code_sql,
+        money_sql,
+        order_ts_sql,
+        signup_date_sql,
+        valid_email_sql,
+        whole_number_sql,
+    )
+    from ordersmith.plans.reports import NORMALIZED_EMAIL_SQL_EXPR
+
+    return f"""
+c0 AS (
+  SELECT *, {NORMALIZED_EMAIL_SQL_EXPR} AS e, {signup_date_sql('signup_date')} AS sd,
+         {country_code_sql('country_code')} AS cc,
+         {active_flag_sql('is_active')} AS act
+  FROM customer_rows
+),
+c1 AS (
+  SELECT *, CASE WHEN NOT {valid_email_sql('e')} THEN 'invalid_email'
+                 WHEN customer_id IS NULL OR customer_id NOT BETWEEN -2147483648 AND 2147483647
+                      OR full_name IS NULL OR sd IS NULL OR coalesce(length(cc) > 2, false) THEN 'invalid_value'
+            END AS rule
+  FROM c0
+),
+jc AS (
+  SELECT *, CASE WHEN rule IS NOT NULL THEN rule WHEN rn = 1 THEN NULL ELSE 'duplicate_email' END AS reject_reason
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY rule IS NULL, e
+          ORDER BY sd DESC NULLS LAST, customer_id DESC NULLS LAST, landed_on DESC NULLS LAST,
+                   full_name DESC NULLS LAST, country_code DESC NULLS LAST, is_active DESC NULLS LAST) AS rn
+        FROM c1)
+),
+kc AS (SELECT DISTINCT customer_id FROM jc WHERE reject_reason IS NULL),
+o0 AS (SELECT *, {order_ts_sql('order_ts')} AS ts, {money_sql('total_amount')} AS amt FROM order_rows),
+jo AS (
+  SELECT *, CASE WHEN status IS NULL OR status NOT IN ('placed', 'shipped', 'cancelled', 'refunded') THEN 'invalid_status'
+                 WHEN customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM kc) THEN 'unknown_customer'
+                 WHEN order_id IS NULL OR ts IS NULL OR amt IS NULL OR currency IS NULL OR length(currency) <> 3
+                   THEN 'invalid_value'
+            END AS reject_reason
+  FROM o0
+),
+ko AS (SELECT DISTINCT order_id FROM jo WHERE reject_reason IS NULL),
+i0 AS (SELECT *, {whole_number_sql('quantity')} AS qty, {money_sql('unit_price')} AS price FROM order_item_rows),
+ji AS (
+  SELECT *, CASE WHEN coalesce(qty <= 0, false) OR coalesce(price <= 0, false) THEN 'non_positive_value'
+                 WHEN order_id IS NULL OR order_id NOT IN (SELECT order_id FROM ko) THEN 'unknown_order'
+                 WHEN line_no IS NULL OR sku IS NULL OR category IS NULL OR qty IS NULL OR price IS NULL
+                   THEN 'invalid_value'
+            END AS reject_reason
+  FROM i0
+)
+"""
+
+
+JUDGED_FEEDS_SQL = _judged_sql()
+
+CLEAN_CUSTOMERS_SQL = f"""
+WITH {JUDGED_FEEDS_SQL}
+SELECT CAST(customer_id AS INTEGER) AS customer_id, e AS email, full_name, sd AS signup_date, cc AS country_code,
+       act AS is_active
+FROM jc WHERE reject_reason IS NULL
+"""
+
+CLEAN_ORDERS_SQL = f"""
+WITH {JUDGED_FEEDS_SQL}
+SELECT order_id, CAST(customer_id AS INTEGER) AS customer_id, ts AS order_ts, status, amt AS total_amount, currency
+FROM jo WHERE reject_reason IS NULL
+"""
+
+CLEAN_ORDER_ITEMS_SQL = f"""
+WITH {JUDGED_FEEDS_SQL}
+SELECT order_id, line_no, sku, qty AS quantity, price AS unit_price, category FROM ji WHERE reject_reason IS NULL
+"""
+
+QUARANTINE_REJECTS_SQL = f"""
+WITH {JUDGED_FEEDS_SQL}
+SELECT 'customer_rows' AS table_name, reject_reason, landed_on, customer_id, CAST(NULL AS BIGINT) AS order_id,
+       CAST(NULL AS INTEGER) AS line_no FROM jc WHERE reject_reason IS NOT NULL
+UNION ALL
+SELECT 'order_rows', reject_reason, landed_on, customer_id, order_id, CAST(NULL AS INTEGER)
+FROM jo WHERE reject_reason IS NOT NULL
+UNION ALL
+SELECT 'order_item_rows', reject_reason, landed_on, CAST(NULL AS BIGINT), order_id, line_no
+FROM ji WHERE reject_reason IS NOT NULL
+"""
+
+_OUTCOMES_SQL = """
+SELECT '{table}' AS table_name, o.outcome, CAST(coalesce(n, 0) AS BIGINT) AS rows
+FROM (VALUES {values}) o(outcome)
+LEFT JOIN (
+  SELECT 'read' AS outcome, count(*) AS n FROM {judged}
+  UNION ALL SELECT 'kept', count(*) FROM {judged} WHERE reject_reason IS NULL
+  UNION ALL SELECT reject_reason, count(*) FROM {judged} WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+) c ON c.outcome = o.outcome
+"""
+
+
+def _outcomes_sql(table: str, judged: str) -> str:
+    values = ", ".join(f"('{o}')" for o in ("read", "kept", *REASONS[table]))
+    return _OUTCOMES_SQL.format(table=table, values=values, judged=judged)
+
+
+ROW_COUNT_AUDIT_SQL = f"""
+WITH {JUDGED_FEEDS_SQL}
+{_outcomes_sql('customer_rows', 'jc')}
+UNION ALL {_outcomes_sql('order_rows', 'jo')}
+UNION ALL {_outcomes_sql('order_item_rows', 'ji')}
+"""
+
+
+def _by_day_sql(table: str, judged: str) -> str:
+    return f"""
+SELECT r.landed_on, '{table}' AS table_name, r.reject_reason, CAST(r.n AS BIGINT) AS rejected,
+       CAST(r.n AS DOUBLE) / d.n AS share
+FROM (SELECT landed_on, reject_reason, count(*) AS n FROM {judged} WHERE reject_reason IS NOT NULL
+      GROUP BY landed_on, reject_reason) r
+JOIN (SELECT landed_on, count(*) AS n FROM {judged} GROUP BY landed_on) d ON r.landed_on = d.landed_on
+"""
+
+
+REJECT_COUNTS_BY_DAY_SQL = f"""
+WITH {JUDGED_FEEDS_SQL}
+{_by_day_sql('customer_rows', 'jc')}
+UNION ALL {_by_day_sql('order_rows', 'jo')}
+UNION ALL {_by_day_sql('order_item_rows', 'ji')}
+"""

@@ -3,7 +3,7 @@
 import pytest
 from oracle import assert_same
 
-from ordersmith.plans import fields, reports
+from ordersmith.plans import cleaning, feeds, fields, reports
 
 CASES = [
     (fields.normalized_emails, fields.NORMALIZED_EMAILS_SQL, False),
@@ -34,3 +34,27 @@ CASES = [
 def test_matches_reference(spark, data_dir, job, sql, ordered, scale):
     folder = f"{data_dir}/{scale}"
     assert_same(job(spark, folder), folder, sql, ordered=ordered)
+
+
+FEED_CASES = [
+    (feeds.customers_in_target_shape, feeds.CUSTOMERS_IN_TARGET_SHAPE_SQL),
+    (feeds.customers_with_valid_email, feeds.CUSTOMERS_WITH_VALID_EMAIL_SQL),
+    (feeds.orders_with_allowed_status, feeds.ORDERS_WITH_ALLOWED_STATUS_SQL),
+    (feeds.lines_with_positive_values, feeds.LINES_WITH_POSITIVE_VALUES_SQL),
+    (feeds.orders_with_feed_customer, feeds.ORDERS_WITH_FEED_CUSTOMER_SQL),
+    (feeds.lines_with_feed_order, feeds.LINES_WITH_FEED_ORDER_SQL),
+    (feeds.latest_signup_report, feeds.LATEST_SIGNUP_SQL),
+    (cleaning.clean_customers_job, cleaning.CLEAN_CUSTOMERS_SQL),
+    (cleaning.clean_orders_job, cleaning.CLEAN_ORDERS_SQL),
+    (cleaning.clean_order_items_job, cleaning.CLEAN_ORDER_ITEMS_SQL),
+    (cleaning.row_count_audit_job, cleaning.ROW_COUNT_AUDIT_SQL),
+    (cleaning.reject_counts_by_day_job, cleaning.REJECT_COUNTS_BY_DAY_SQL),
+    (cleaning.quarantine_rejects_job, cleaning.QUARANTINE_REJECTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FEED_CASES, ids=[c[0].__name__ for c in FEED_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_jobs_match_reference(spark, data_dir, job, sql, scale):
+    folder = f"{data_dir}/{scale}"
+    assert_same(job(spark, folder), folder, sql)
