@@ -246,10 +246,33 @@ def kept_order_items(judged: DataFrame) -> DataFrame:
 class JudgedBatch:
     """The three judged feeds of one batch, each computed once."""
 
-    def __init__(self, customer_rows: DataFrame, order_rows: DataFrame, order_item_rows: DataFrame):
+    def __init__(self, customer_rows: DataFrame, order_rows: DataFrame, order_item_rows: DataFrame,
+                 order_parents: DataFrame | None = None):
         self.customers = judge_customers(customer_rows)
         self.orders = judge_orders(order_rows, kept_customers(self.customers))
-        self.order_items = judge_order_items(order_item_rows, kept_orders(self.orders))
+        parents = order_parents if order_parents is not None else kept_orders(self.orders)
+        self.order_items = judge_order_items(order_item_rows, parents)
+
+    @classmethod
+    def of(cls, customers: DataFrame, orders: DataFrame, order_items: DataFrame) -> "JudgedBatch":
+        """A batch over already judged tables."""
+        batch = cls.__new__(cls)
+        batch.customers, batch.orders, batch.order_items = customers, orders, order_items
+        return batch
+
+    def staged(self, folder: str) -> "JudgedBatch":
+        """Write the judged tables once below ``folder`` and continue from the written copy.
+
+        Clean rows, parents, quarantine and counts all read the judged tables; staging
+        computes each of them once and cuts the lineage a lost executor would replay.
+        """
+        spark = self.customers.sparkSession
+        frames = []
+        for table, judged in self.judged().items():
+            path = f"{folder.rstrip('/')}/judged/{table}"
+            judged.write.mode("overwrite").parquet(path)
+            frames.append(spark.read.parquet(path))
+        return JudgedBatch.of(*frames)
 
     @classmethod
     def from_folder(cls, spark, folder: str) -> "JudgedBatch":
