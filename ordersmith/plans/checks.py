@@ -22,7 +22,8 @@ from ordersmith.functions import (
 from ordersmith.operators.constraints import breaking_rows, count_per_column, missing_value_counts, repeated_keys
 from ordersmith.operators.joins import missing_parent, parent_keys
 from ordersmith.plans.cleaning import judge_customers, kept_customers
-from ordersmith.plans.fields import (
+from ordersmith.plans.sql_expressions import (
+    NORMALIZED_EMAIL_SQL_EXPR,
     country_code_sql,
     money_sql,
     order_ts_sql,
@@ -30,7 +31,6 @@ from ordersmith.plans.fields import (
     strip_sql,
     whole_number_sql,
 )
-from ordersmith.plans.reports import NORMALIZED_EMAIL_SQL_EXPR
 from ordersmith.schema import ALLOWED_STATUSES
 from ordersmith.sources.tables import read_table
 

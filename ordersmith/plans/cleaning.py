@@ -247,36 +247,30 @@ class JudgedBatch:
     """The three judged feeds of one batch, each computed once."""
 
     def __init__(self, customer_rows: DataFrame, order_rows: DataFrame, order_item_rows: DataFrame,
-                 order_parents: DataFrame | None = None):
-        self.customers = judge_customers(customer_rows)
-        self.orders = judge_orders(order_rows, kept_customers(self.customers))
-        parents = order_parents if order_parents is not None else kept_orders(self.orders)
-        self.order_items = judge_order_items(order_item_rows, parents)
-
-    @classmethod
-    def of(cls, customers: DataFrame, orders: DataFrame, order_items: DataFrame) -> "JudgedBatch":
-        """A batch over already judged tables."""
-        batch = cls.__new__(cls)
-        batch.customers, batch.orders, batch.order_items = customers, orders, order_items
-        return batch
+                 order_parents: DataFrame | None = None, stage_dir: str | None = None):
+        """Judge the batch; with ``stage_dir``, write each judged table once as it is made.
 
-    def staged(self, folder: str) -> "JudgedBatch":
-        """Write the judged tables once below ``folder`` and continue from the written copy.
-
-        Clean rows, parents, quarantine and counts all read the judged tables; staging
-        computes each of them once and cuts the lineage a lost executor would replay.
+        Staging computes each judged table a single time (the orders are judged against
+        the written customers, the lines against the written orders) and cuts the lineage
+        a lost executor would otherwise replay.
         """
-        spark = self.customers.sparkSession
-        frames = []
-        for table, judged in self.judged().items():
-            path = f"{folder.rstrip('/')}/judged/{table}"
-            judged.write.mode("overwrite").parquet(path)
-            frames.append(spark.read.parquet(path))
-        return JudgedBatch.of(*frames)
+        self._stage_dir = stage_dir
+        self.customers = self._keep("customer_rows", judge_customers(customer_rows))
+        self.orders = self._keep("order_rows", judge_orders(order_rows, kept_customers(self.customers)))
+        parents = order_parents if order_parents is not None else kept_orders(self.orders)
+        self.order_items = self._keep("order_item_rows", judge_order_items(order_item_rows, parents))
+
+    def _keep(self, table: str, judged: DataFrame) -> DataFrame:
+        if self._stage_dir is None:
+            return judged
+        path = f"{self._stage_dir.rstrip('/')}/judged/{table}"
+        judged.write.mode("overwrite").parquet(path)
+        return judged.sparkSession.read.parquet(path)
 
     @classmethod
-    def from_folder(cls, spark, folder: str) -> "JudgedBatch":
-        return cls(*(read_table(spark, folder, t) for t in ("customer_rows", "order_rows", "order_item_rows")))
+    def from_folder(cls, spark, folder: str, stage_dir: str | None = None) -> "JudgedBatch":
+        feeds = (read_table(spark, folder, t) for t in ("customer_rows", "order_rows", "order_item_rows"))
+        return cls(*feeds, stage_dir=stage_dir)
 
     def judged(self) -> dict[str, DataFrame]:
         return {"customer_rows": self.customers, "order_rows": self.orders, "order_item_rows": self.order_items}
@@ -387,7 +381,8 @@ def quarantine_rejects_job(spark, folder: str) -> DataFrame:
     """Write the quarantine tables to a fresh work folder and return their ids."""
     from ordersmith.session import new_work_dir
 
-    paths = write_quarantine(JudgedBatch.from_folder(spark, folder), new_work_dir(spark, "quarantine"))
+    work = new_work_dir(spark, "quarantine")
+    paths = write_quarantine(JudgedBatch.from_folder(spark, folder, stage_dir=work), f"{work}/quarantine")
     parts = [quarantine_projection(t, spark.read.parquet(p)) for t, p in paths.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -397,7 +392,7 @@ def quarantine_rejects_job(spark, folder: str) -> DataFrame:
 
 
 def _judged_sql() -> str:
-    from ordersmith.plans.fields import (
+    from ordersmith.plans.sql_expressions import (
         active_flag_sql,
         country_code_sql,
         money_sql,
@@ -406,7 +401,7 @@ def _judged_sql() -> str:
         valid_email_sql,
         whole_number_sql,
     )
-    from ordersmith.plans.reports import NORMALIZED_EMAIL_SQL_EXPR
+    from ordersmith.plans.sql_expressions import NORMALIZED_EMAIL_SQL_EXPR
 
     return f"""
 c0 AS (

@@ -13,8 +13,13 @@ from ordersmith.functions import cast_money, is_valid_email, normalize_email, pa
 from ordersmith.operators.dedup import keep_best
 from ordersmith.operators.filters import drop_non_positive, keep_true, keep_values, project
 from ordersmith.operators.joins import keep_with_parent
-from ordersmith.plans.fields import money_sql, signup_date_sql, valid_email_sql, whole_number_sql
-from ordersmith.plans.reports import NORMALIZED_EMAIL_SQL_EXPR
+from ordersmith.plans.sql_expressions import (
+    NORMALIZED_EMAIL_SQL_EXPR,
+    money_sql,
+    signup_date_sql,
+    valid_email_sql,
+    whole_number_sql,
+)
 from ordersmith.schema import ALLOWED_STATUSES, CUSTOMERS
 from ordersmith.sources.tables import read_table
 

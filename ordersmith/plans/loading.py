@@ -243,7 +243,7 @@ def _prepare(spark: SparkSession, folder: str, label: str, feeds: dict[str, Data
     targets = Targets.at(f"{work}/targets", snapshots_folder=folder)
     if feeds is None:
         feeds = {t: read_table(spark, folder, t) for t in ("customer_rows", "order_rows", "order_item_rows")}
-    batch = JudgedBatch(feeds["customer_rows"], feeds["order_rows"], feeds["order_item_rows"]).staged(work)
+    batch = JudgedBatch(feeds["customer_rows"], feeds["order_rows"], feeds["order_item_rows"], stage_dir=work)
     return work, targets, batch
 
 
@@ -339,7 +339,7 @@ def resume_interrupted_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_chain_sql() -> str:
     from ordersmith.plans.cleaning import JUDGED_FEEDS_SQL
-    from ordersmith.plans.reports import NORMALIZED_EMAIL_SQL_EXPR
+    from ordersmith.plans.sql_expressions import NORMALIZED_EMAIL_SQL_EXPR
 
     return f"""
 {JUDGED_FEEDS_SQL},

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordersmith.functions import line_revenue, normalize_email, parse_signup_date, rounded_mean, utc_day
 from ordersmith.operators.joins import missing_parent, parent_keys
 from ordersmith.operators.ranking import rank_desc, top_k_ranked
+from ordersmith.plans.sql_expressions import NORMALIZED_EMAIL_SQL_EXPR, signup_date_sql
 from ordersmith.sources.tables import read_table
 
 TOP_K = 10
@@ -314,14 +315,6 @@ SELECT order_id, customer_id, order_ts, status, total_amount FROM order_store o
 WHERE NOT EXISTS (SELECT 1 FROM order_item_store i WHERE i.order_id = o.order_id)
 """
 
-# The white space stripped around emails, as a regular-expression class.
-WHITE_SPACE_SQL_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-NORMALIZED_EMAIL_SQL_EXPR = (
-    f"regexp_replace(lower(email), '^{WHITE_SPACE_SQL_CLASS}+|{WHITE_SPACE_SQL_CLASS}+$', '', 'g')"
-)
-
 DUPLICATE_EMAILS_SQL = f"""
 SELECT email, CAST(count(*) AS BIGINT) AS duplicate_count,
        string_agg(CAST(customer_id AS VARCHAR), ', ' ORDER BY customer_id) AS customer_ids,
@@ -336,3 +329,12 @@ WHERE o.customer_id IS NULL
    OR (o.customer_id NOT IN (SELECT customer_id FROM customer_store WHERE customer_id IS NOT NULL)
        AND o.customer_id NOT IN (SELECT customer_id FROM customer_rows WHERE customer_id IS NOT NULL))
 """
+
+DUPLICATE_EMAILS_RAW_SQL = f"""
+SELECT email, CAST(count(*) AS BIGINT) AS duplicate_count,
+       coalesce(string_agg(CAST(customer_id AS VARCHAR), ', ' ORDER BY customer_id), '') AS customer_ids,
+       min(signup) AS earliest_signup
+FROM (SELECT {NORMALIZED_EMAIL_SQL_EXPR} AS email, customer_id, {signup_date_sql('signup_date')} AS signup
+      FROM customer_rows)
+WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+"""

@@ -27,7 +27,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(master: str = "local[*]", app_name: str = "ordersmith", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs need."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**REQUIRED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())

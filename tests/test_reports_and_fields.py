@@ -26,6 +26,7 @@ CASES = [
     (reports.orders_without_items_report, reports.ORDERS_WITHOUT_ITEMS_SQL, False),
     (reports.duplicate_emails_report, reports.DUPLICATE_EMAILS_SQL, False),
     (reports.orphan_orders_report, reports.ORPHAN_ORDERS_SQL, False),
+    (reports.duplicate_emails_raw_report, reports.DUPLICATE_EMAILS_RAW_SQL, False),
 ]
 
 
