@@ -373,3 +373,50 @@ LOAD_CHAIN_SQL = _load_chain_sql()
 LOAD_CUSTOMERS_SQL = f"WITH {LOAD_CHAIN_SQL} SELECT * FROM tc"
 LOAD_ORDERS_SQL = f"WITH {LOAD_CHAIN_SQL} SELECT * FROM tor"
 LOAD_ORDER_ITEMS_SQL = f"WITH {LOAD_CHAIN_SQL} SELECT * FROM ti"
+
+RELOAD_NOOP_SQL = f"""
+WITH {LOAD_CHAIN_SQL}
+SELECT 'customers' AS table_name, (SELECT count(*) FROM wc) AS written_first, CAST(0 AS BIGINT) AS written_second,
+       (SELECT count(*) FROM tc) AS rows_after_first, (SELECT count(*) FROM tc) AS rows_after_second
+UNION ALL SELECT 'orders', (SELECT count(*) FROM wo), 0, (SELECT count(*) FROM tor), (SELECT count(*) FROM tor)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM wi), 0, (SELECT count(*) FROM ti), (SELECT count(*) FROM ti)
+"""
+
+LOAD_ALL_OR_NOTHING_SQL = f"""
+WITH {LOAD_CHAIN_SQL},
+refused AS (
+  SELECT (SELECT count(*) FROM nc) > (SELECT count(*) FROM wc)
+      OR (SELECT count(*) FROM no) > (SELECT count(*) FROM wo)
+      OR (SELECT count(*) FROM ni) > (SELECT count(*) FROM wi) AS any_refused
+)
+SELECT table_name, CAST(rows_before AS BIGINT) AS rows_before,
+       CAST(CASE WHEN any_refused THEN rows_before ELSE rows_before + written END AS BIGINT) AS rows_after,
+       CASE WHEN any_refused THEN 'unchanged' ELSE 'loaded' END AS outcome
+FROM (
+  SELECT 'customers' AS table_name, (SELECT count(*) FROM customer_store) AS rows_before,
+         (SELECT count(*) FROM wc) AS written
+  UNION ALL SELECT 'orders', (SELECT count(*) FROM order_store), (SELECT count(*) FROM wo)
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_item_store), (SELECT count(*) FROM wi)
+), refused
+"""
+
+
+def _resume_sql() -> str:
+    from ordersmith.plans.sql_expressions import money_sql, whole_number_sql
+
+    return f"""
+WITH i0 AS (SELECT *, {whole_number_sql('quantity')} AS qty, {money_sql('unit_price')} AS price FROM order_item_rows),
+kept AS (
+  SELECT DISTINCT order_id, line_no, sku, qty AS quantity, price AS unit_price, category FROM i0
+  WHERE NOT (coalesce(qty <= 0, false) OR coalesce(price <= 0, false))
+    AND order_id IN (SELECT order_id FROM order_store)
+    AND line_no IS NOT NULL AND sku IS NOT NULL AND category IS NOT NULL AND qty IS NOT NULL AND price IS NOT NULL
+),
+new AS (SELECT * FROM kept k WHERE NOT EXISTS
+          (SELECT 1 FROM order_item_store s WHERE s.order_id = k.order_id AND s.line_no = k.line_no))
+SELECT * FROM new n
+WHERE (SELECT count(*) FROM new m WHERE m.order_id = n.order_id AND m.line_no = n.line_no) = 1
+"""
+
+
+RESUME_INTERRUPTED_LOAD_SQL = _resume_sql()
