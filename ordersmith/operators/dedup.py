@@ -14,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_best(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], payload: Sequence[str] = ()) -> DataFrame:
-    """One row per ``key``: the row greatest by ``order`` (compared left to right).
+def keep_best(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], payload: Sequence[str] = (),
+              least: bool = False) -> DataFrame:
+    """One row per ``key``: the row greatest (or, with ``least``, smallest) by ``order``.
 
-    Nulls compare lowest.  ``payload`` columns are carried from the winning row.  To
-    prefer the smallest value of some field, pass its negation or a descending proxy.
+    ``order`` is compared left to right and nulls compare lowest.  ``payload`` columns
+    are carried from the winning row.
     """
+    pick = F.min if least else F.max
     fields = []
     for i, o in enumerate(order):
         c = F.col(o) if isinstance(o, str) else o
         fields.append(c.alias(f"o{i}"))
     fields += [F.col(p).alias(f"p_{p}") for p in payload]
-    best = df.groupBy(*key).agg(F.max(F.struct(*fields)).alias("_best"))
+    best = df.groupBy(*key).agg(pick(F.struct(*fields)).alias("_best"))
     return best.select(*key, *[F.col(f"_best.o{i}").alias(f"_order{i}") for i in range(len(order))],
                        *[F.col(f"_best.p_{p}").alias(p) for p in payload])
 
