@@ -420,3 +420,46 @@ WHERE (SELECT count(*) FROM new m WHERE m.order_id = n.order_id AND m.line_no =
 
 
 RESUME_INTERRUPTED_LOAD_SQL = _resume_sql()
+
+
+def load_refusals(results: dict[str, tuple[LoadResult, DataFrame]]) -> DataFrame:
+    """The distinct rows each load refused, with the key as text and the reason."""
+    from ordersmith.schema import TARGETS
+
+    parts = []
+    for name, (_, staged) in results.items():
+        key = TARGETS[name].key
+        parts.append(staged.where(F.col("load_issue").isNotNull()).select(
+            F.lit(name).alias("table_name"),
+            F.concat_ws("/", *[F.col(k).cast("string") for k in key]).alias("key_value"),
+            "load_issue",
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_refusals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the cleaned feeds into targets over the store and list what was refused."""
+    work, targets, batch = _prepare(spark, folder, "load-refusals")
+    return load_refusals(load_batch(spark, batch.kept(), targets, work))
+
+
+LOAD_REFUSALS_SQL = f"""
+WITH {LOAD_CHAIN_SQL}
+SELECT 'customers' AS table_name, CAST(customer_id AS VARCHAR) AS key_value,
+       CASE WHEN customer_id IN (SELECT customer_id FROM nc GROUP BY customer_id HAVING count(*) > 1)
+            THEN 'conflicting_rows' ELSE 'email_taken' END AS load_issue
+FROM (SELECT * FROM nc EXCEPT ALL SELECT * FROM wc)
+UNION ALL
+SELECT 'orders', CAST(order_id AS VARCHAR),
+       CASE WHEN order_id IN (SELECT order_id FROM no GROUP BY order_id HAVING count(*) > 1)
+            THEN 'conflicting_rows' ELSE 'missing_parent' END
+FROM (SELECT * FROM no EXCEPT ALL SELECT * FROM wo)
+UNION ALL
+SELECT 'order_items', CAST(order_id AS VARCHAR) || '/' || CAST(line_no AS VARCHAR),
+       CASE WHEN (SELECT count(*) FROM ni m WHERE m.order_id = r.order_id AND m.line_no = r.line_no) > 1
+            THEN 'conflicting_rows' ELSE 'missing_parent' END
+FROM (SELECT * FROM ni EXCEPT ALL SELECT * FROM wi) r
+"""

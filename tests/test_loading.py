@@ -34,3 +34,9 @@ def test_all_or_nothing_leaves_targets_unchanged_on_violation(spark, sf01):
     rows = loading.load_all_or_nothing_job(spark, sf01).collect()
     assert {r.outcome for r in rows} == {"unchanged"}
     assert all(r.rows_before == r.rows_after for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refusals_match_reference(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    assert_same(loading.load_refusals_job(spark, folder), folder, loading.LOAD_REFUSALS_SQL)
