@@ -26,21 +26,19 @@ def cast_money(c) -> Column:
     that rounds to 10,000,000,000.00 or more in size does not fit and is null.
     """
     t = strip_white_space(c)
-    hit = t.rlike(AMOUNT_TEXT)
-    sign = F.regexp_extract(t, AMOUNT_TEXT, 1)
-    whole = F.regexp_replace(F.regexp_extract(t, AMOUNT_TEXT, 2), r"^0+(?=\d)", "")
-    thousandths = F.rpad(F.substring(F.regexp_extract(t, AMOUNT_TEXT, 3), 1, 3), 3, "0")
-    exact = F.concat(sign, whole, F.lit("."), thousandths).try_cast("decimal(15,3)")
+    parts = F.when(t.rlike(AMOUNT_TEXT), F.split(F.regexp_replace(t, AMOUNT_TEXT, "$1|$2|$3"), r"\|"))
+    whole = F.regexp_replace(parts.getItem(1), r"^0+(?=\d)", "")
+    thousandths = F.rpad(F.substring(parts.getItem(2), 1, 3), 3, "0")
+    exact = F.concat(parts.getItem(0), whole, F.lit("."), thousandths).try_cast("decimal(15,3)")
     rounded = F.round(exact, 2)
-    fits = hit & (F.length(whole) <= 11) & (F.abs(rounded) < F.lit(MONEY_LIMIT))
+    fits = parts.isNotNull() & (F.length(whole) <= 11) & (F.abs(rounded) < F.lit(MONEY_LIMIT))
     return F.when(fits, rounded.cast(MONEY_TYPE))
 
 
 def parse_whole_number(c) -> Column:
     """A whole 32-bit number from text such as 3, +3 or 2.0; null if unreadable."""
     t = strip_white_space(c)
-    digits = F.concat(F.regexp_extract(t, WHOLE_NUMBER_TEXT, 1), F.regexp_extract(t, WHOLE_NUMBER_TEXT, 2))
-    return F.when(t.rlike(WHOLE_NUMBER_TEXT), digits.try_cast("int"))
+    return F.when(t.rlike(WHOLE_NUMBER_TEXT), F.regexp_replace(t, WHOLE_NUMBER_TEXT, "$1$2").try_cast("int"))
 
 
 def line_revenue(quantity="quantity", unit_price="unit_price") -> Column:

@@ -29,8 +29,13 @@ ORDER_TS = (
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _fields(text: Column, pattern: str, replacement: str) -> Column:
+    """Rewrite a matching text to ``a|b|c`` with one regular-expression pass, then split it."""
+    return F.split(F.regexp_replace(text, pattern, replacement), r"\|")
+
+
+def _int(parts: Column, i: int) -> Column:
+    return parts.getItem(i).try_cast("int")
 
 
 def parse_signup_date(c) -> Column:
@@ -38,60 +43,49 @@ def parse_signup_date(c) -> Column:
 
     Forms: yyyy-MM-dd with an optional time that is ignored, yyyy/M/d, M/d/yyyy,
     yyyyMMdd and "MMM d, yyyy" with an English month name in any case.  Dates that do
-    not exist are null.
+    not exist are null.  Each form costs one match test, and the matching form one
+    rewrite to year|month|day.
     """
     t = strip_white_space(c)
-    month_name = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-        F.lower(F.regexp_extract(t, MONTH_NAME_DATE, 1)),
+    ymd = (
+        F.when(t.rlike(ISO_DATE), _fields(t, ISO_DATE, "$1|$2|$3"))
+        .when(t.rlike(YEAR_FIRST_SLASHES), _fields(t, YEAR_FIRST_SLASHES, "$1|$2|$3"))
+        .when(t.rlike(MONTH_FIRST_SLASHES), _fields(t, MONTH_FIRST_SLASHES, "$3|$1|$2"))
+        .when(t.rlike(COMPACT_DATE), _fields(t, COMPACT_DATE, "$1|$2|$3"))
+    )
+    named = F.when(t.rlike(MONTH_NAME_DATE), _fields(t, MONTH_NAME_DATE, "$3|$1|$2"))
+    month_no = F.array_position(
+        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(named.getItem(1))
     ).cast("int")
-    forms = [
-        (ISO_DATE, (1, 2, 3)),
-        (YEAR_FIRST_SLASHES, (1, 2, 3)),
-        (MONTH_FIRST_SLASHES, (3, 1, 2)),
-        (COMPACT_DATE, (1, 2, 3)),
-    ]
-    year = month = day = None
-    for pattern, (gy, gm, gd) in forms:
-        hit = t.rlike(pattern)
-        year = (year if year is not None else F).when(hit, _part(t, pattern, gy))
-        month = (month if month is not None else F).when(hit, _part(t, pattern, gm))
-        day = (day if day is not None else F).when(hit, _part(t, pattern, gd))
-    named = t.rlike(MONTH_NAME_DATE) & (month_name > 0)
-    year = year.when(named, _part(t, MONTH_NAME_DATE, 3))
-    month = month.when(named, month_name)
-    day = day.when(named, _part(t, MONTH_NAME_DATE, 2))
+    year = F.coalesce(_int(ymd, 0), _int(named, 0))
+    month = F.coalesce(_int(ymd, 1), F.when(month_no > 0, month_no))
+    day = F.coalesce(_int(ymd, 2), _int(named, 2))
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(year.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_order_ts_utc(c) -> Column:
     """The UTC instant named by the text, or null when unreadable.
 
     An offset is subtracted to reach UTC; text without a zone is taken as UTC whatever
-    the session's time zone.  Fractions beyond the microsecond are cut off.
+    the session's time zone.  Fractions beyond the microsecond are cut off.  The text is
+    matched once and rewritten once into its parts.
     """
     t = strip_white_space(c)
-    hit = t.rlike(ORDER_TS)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(t, ORDER_TS, i)
-
-    hour, minute, second = g(5).try_cast("int"), g(6).try_cast("int"), g(7).try_cast("int")
-    fraction = F.rpad(F.substring(g(8), 1, 6), 6, "0")
-    seconds = F.concat(g(7), F.lit("."), fraction).try_cast("decimal(8,6)")
-    off_sign = F.when(g(10) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_hours, off_minutes = g(11).try_cast("int"), g(12).try_cast("int")
-    has_offset = g(11) != ""
+    parts = F.when(t.rlike(ORDER_TS), _fields(t, ORDER_TS, "$1|$3|$4|$5|$6|$7|$8|$10|$11|$12"))
+    year, month, day, hour, minute, second = (_int(parts, i) for i in range(6))
+    fraction = F.rpad(F.substring(parts.getItem(6), 1, 6), 6, "0")
+    seconds = F.concat(parts.getItem(5), F.lit("."), fraction).try_cast("decimal(8,6)")
+    off_hours, off_minutes = _int(parts, 8), _int(parts, 9)
+    has_offset = parts.getItem(7) != ""
+    off_sign = F.when(parts.getItem(7) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = F.when(has_offset, off_sign * (off_hours * 60 + off_minutes)).otherwise(F.lit(0))
     fields_ok = (
-        hit
+        parts.isNotNull()
         & F.coalesce((hour <= 23) & (minute <= 59) & (second <= 59), F.lit(False))
         & (~has_offset | F.coalesce((off_hours <= 23) & (off_minutes <= 59), F.lit(False)))
     )
-    wall = F.try_make_timestamp(
-        g(1).try_cast("int"), g(3).try_cast("int"), g(4).try_cast("int"), hour, minute, seconds, F.lit("UTC")
-    )
+    wall = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
     micros = F.unix_micros(wall) - offset_minutes.cast("long") * F.lit(60_000_000)
     return F.when(fields_ok, F.timestamp_micros(micros))
 
