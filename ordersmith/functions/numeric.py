@@ -26,12 +26,12 @@ def cast_money(c) -> Column:
     that rounds to 10,000,000,000.00 or more in size does not fit and is null.
     """
     t = strip_white_space(c)
-    parts = F.when(t.rlike(AMOUNT_TEXT), F.split(F.regexp_replace(t, AMOUNT_TEXT, "$1|$2|$3"), r"\|"))
-    whole = F.regexp_replace(parts.getItem(1), r"^0+(?=\d)", "")
-    thousandths = F.rpad(F.substring(parts.getItem(2), 1, 3), 3, "0")
-    exact = F.concat(parts.getItem(0), whole, F.lit("."), thousandths).try_cast("decimal(15,3)")
+    parts = F.split(F.regexp_replace(t, AMOUNT_TEXT, "$1|$2|$3"), r"\|")
+    whole = F.regexp_replace(F.get(parts, 1), r"^0+(?=\d)", "")
+    thousandths = F.rpad(F.substring(F.get(parts, 2), 1, 3), 3, "0")
+    exact = F.concat(F.get(parts, 0), whole, F.lit("."), thousandths).try_cast("decimal(15,3)")
     rounded = F.round(exact, 2)
-    fits = parts.isNotNull() & (F.length(whole) <= 11) & (F.abs(rounded) < F.lit(MONEY_LIMIT))
+    fits = t.rlike(AMOUNT_TEXT) & (F.length(whole) <= 11) & (F.abs(rounded) < F.lit(MONEY_LIMIT))
     return F.when(fits, rounded.cast(MONEY_TYPE))
 
 

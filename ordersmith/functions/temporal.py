@@ -12,13 +12,6 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
 
-# Signup date forms, tried in this order.
-ISO_DATE = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})(?:[ T]{_TIME_OF_DAY})?$"
-YEAR_FIRST_SLASHES = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
-MONTH_FIRST_SLASHES = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
-MONTH_NAME_DATE = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
-
 # Order timestamps: date with dashes or slashes, T or space, time with an optional
 # fraction, then an optional Z or +HH:MM / -HH:MM offset.
 ORDER_TS = (
@@ -29,13 +22,27 @@ ORDER_TS = (
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _fields(text: Column, pattern: str, replacement: str) -> Column:
-    """Rewrite a matching text to ``a|b|c`` with one regular-expression pass, then split it."""
+# All five signup forms in one pattern.  Only one alternative can match a text, so the
+# rewrite "year|month|month name|day" concatenates the groups of every alternative.
+SIGNUP_FORMS = (
+    rf"^(?:(\d{{4}})-(\d{{2}})-(\d{{2}})(?:[ T]{_TIME_OF_DAY})?"
+    r"|(\d{4})/(\d{1,2})/(\d{1,2})"
+    r"|(\d{1,2})/(\d{1,2})/(\d{4})"
+    r"|(\d{4})(\d{2})(\d{2})"
+    r"|([A-Za-z]{3}) (\d{1,2}), (\d{4}))$"
+)
+_SIGNUP_PARTS = "$1$4$9$10$15|$2$5$7$11|$13|$3$6$8$12$14"
+_ORDER_TS_PARTS = "$1|$3|$4|$5|$6|$7|$8|$10|$11|$12"
+
+
+def _split_parts(text: Column, pattern: str, replacement: str) -> Column:
+    """One rewrite of the text into "a|b|c" and a split; a text that does not match is
+    left unchanged, so callers guard the result with a match test."""
     return F.split(F.regexp_replace(text, pattern, replacement), r"\|")
 
 
 def _int(parts: Column, i: int) -> Column:
-    return parts.getItem(i).try_cast("int")
+    return F.get(parts, i).try_cast("int")
 
 
 def parse_signup_date(c) -> Column:
@@ -43,45 +50,37 @@ def parse_signup_date(c) -> Column:
 
     Forms: yyyy-MM-dd with an optional time that is ignored, yyyy/M/d, M/d/yyyy,
     yyyyMMdd and "MMM d, yyyy" with an English month name in any case.  Dates that do
-    not exist are null.  Each form costs one match test, and the matching form one
-    rewrite to year|month|day.
+    not exist are null.  One match test and one rewrite per value.
     """
     t = strip_white_space(c)
-    ymd = (
-        F.when(t.rlike(ISO_DATE), _fields(t, ISO_DATE, "$1|$2|$3"))
-        .when(t.rlike(YEAR_FIRST_SLASHES), _fields(t, YEAR_FIRST_SLASHES, "$1|$2|$3"))
-        .when(t.rlike(MONTH_FIRST_SLASHES), _fields(t, MONTH_FIRST_SLASHES, "$3|$1|$2"))
-        .when(t.rlike(COMPACT_DATE), _fields(t, COMPACT_DATE, "$1|$2|$3"))
-    )
-    named = F.when(t.rlike(MONTH_NAME_DATE), _fields(t, MONTH_NAME_DATE, "$3|$1|$2"))
-    month_no = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(named.getItem(1))
-    ).cast("int")
-    year = F.coalesce(_int(ymd, 0), _int(named, 0))
-    month = F.coalesce(_int(ymd, 1), F.when(month_no > 0, month_no))
-    day = F.coalesce(_int(ymd, 2), _int(named, 2))
+    parts = _split_parts(t, SIGNUP_FORMS, _SIGNUP_PARTS)
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(F.get(parts, 2)))
+    month = F.coalesce(_int(parts, 1), F.when(month_no > 0, month_no.cast("int")))
+    year, day = _int(parts, 0), _int(parts, 3)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
+    readable = t.rlike(SIGNUP_FORMS) & year.isNotNull() & month.isNotNull() & day.isNotNull()
+    return F.when(readable, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_order_ts_utc(c) -> Column:
     """The UTC instant named by the text, or null when unreadable.
 
     An offset is subtracted to reach UTC; text without a zone is taken as UTC whatever
-    the session's time zone.  Fractions beyond the microsecond are cut off.  The text is
-    matched once and rewritten once into its parts.
+    the session's time zone.  Fractions beyond the microsecond are cut off.  One match
+    test and one rewrite per value.
     """
     t = strip_white_space(c)
-    parts = F.when(t.rlike(ORDER_TS), _fields(t, ORDER_TS, "$1|$3|$4|$5|$6|$7|$8|$10|$11|$12"))
+    parts = _split_parts(t, ORDER_TS, _ORDER_TS_PARTS)
     year, month, day, hour, minute, second = (_int(parts, i) for i in range(6))
-    fraction = F.rpad(F.substring(parts.getItem(6), 1, 6), 6, "0")
-    seconds = F.concat(parts.getItem(5), F.lit("."), fraction).try_cast("decimal(8,6)")
+    fraction = F.rpad(F.substring(F.get(parts, 6), 1, 6), 6, "0")
+    seconds = F.concat(F.get(parts, 5), F.lit("."), fraction).try_cast("decimal(8,6)")
+    sign = F.get(parts, 7)
     off_hours, off_minutes = _int(parts, 8), _int(parts, 9)
-    has_offset = parts.getItem(7) != ""
-    off_sign = F.when(parts.getItem(7) == "-", F.lit(-1)).otherwise(F.lit(1))
+    has_offset = F.coalesce(sign != "", F.lit(False))
+    off_sign = F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = F.when(has_offset, off_sign * (off_hours * 60 + off_minutes)).otherwise(F.lit(0))
     fields_ok = (
-        parts.isNotNull()
+        t.rlike(ORDER_TS)
         & F.coalesce((hour <= 23) & (minute <= 59) & (second <= 59), F.lit(False))
         & (~has_offset | F.coalesce((off_hours <= 23) & (off_minutes <= 59), F.lit(False)))
     )

@@ -18,9 +18,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Feed tables carry raw text that every job parses; they are spread over all cores when
+# the files arrive as fewer splits than the cluster has task slots.
+FEED_TABLES = ("customer_rows", "order_rows", "order_item_rows")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's task slots if its scan has fewer splits.
+
+    A feed that lands as one large row group is otherwise parsed by a single task.  With
+    the many files of a real landing zone the scan already has more splits than slots,
+    and nothing is added to the plan.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read the Parquet table ``name`` from ``folder``; feeds are spread for parsing."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in FEED_TABLES else df
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
