@@ -31,11 +31,14 @@ def missing_parent(child: DataFrame, parents: DataFrame, key: str, parent_key: s
     return child.join(keys, on=key, how="left_anti").select(*child.columns)
 
 
-def flag_parent(child: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_parent(child: DataFrame, keys: DataFrame, key: str | list[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: true when the child's ``key`` is among ``keys``.
 
     ``keys`` must already be distinct and non-null (see :func:`parent_keys`), so the
-    left join keeps exactly one output row per child row.
+    left join keeps exactly one output row per child row.  ``key`` may name several
+    columns (a batch column and the parent key).
     """
-    marked = keys.select(F.col(key), F.lit(True).alias(flag))
-    return child.join(marked, on=key, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    cols = [key] if isinstance(key, str) else list(key)
+    marked = keys.select(*cols, F.lit(True).alias(flag))
+    joined = child.join(marked, on=cols, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return joined.select(*child.columns, flag)

@@ -83,8 +83,13 @@ def customer_survivor_order(prefix: str = "") -> list[Column]:
     return [F.col(prefix + n).alias(n) for n in names]
 
 
-def judge_customers(rows: DataFrame) -> DataFrame:
-    """Judge the customers feed as one batch (see the module docstring)."""
+def judge_customers(rows: DataFrame, batch: tuple[str, ...] = ()) -> DataFrame:
+    """Judge the customers feed (see the module docstring).
+
+    ``batch`` names columns that split the rows into separate batches judged in the same
+    pass (for example ``("landed_on",)`` to judge every landing day on its own); by
+    default all rows are one batch.
+    """
     distinct = collapse_copies(rows.select(*FEED_COLUMNS["customer_rows"]))
     typed = customer_values(distinct)
     cid = F.col("customer_id")
@@ -101,10 +106,10 @@ def judge_customers(rows: DataFrame) -> DataFrame:
     typed = typed.withColumn("_rule", first_rule)
     winners = (
         typed.where(F.col("_rule").isNull())
-        .groupBy("email_norm")
+        .groupBy(*batch, "email_norm")
         .agg(F.max(F.struct(*customer_survivor_order())).alias("_winner"))
     )
-    judged = typed.join(winners, "email_norm", "left")
+    judged = typed.join(winners, [*batch, "email_norm"], "left")
     is_winner = F.col("_rule").isNull() & F.struct(*customer_survivor_order()).eqNullSafe(F.col("_winner"))
     return judged.select(
         *FEED_COLUMNS["customer_rows"], "email_norm", "signup_parsed", "country_norm", "active_flag",
@@ -114,9 +119,10 @@ def judge_customers(rows: DataFrame) -> DataFrame:
     )
 
 
-def kept_customers(judged: DataFrame) -> DataFrame:
+def kept_customers(judged: DataFrame, batch: tuple[str, ...] = ()) -> DataFrame:
     """The clean customers batch: one row per normalised email."""
     return judged.where(F.col("_kept") > 0).select(
+        *batch,
         F.col("customer_id").cast("int").alias("customer_id"),
         F.col("email_norm").alias("email"),
         "full_name",
@@ -149,11 +155,14 @@ def order_acceptable(prefix: str = "") -> Column:
     )
 
 
-def judge_orders(rows: DataFrame, customers_kept: DataFrame) -> DataFrame:
+def judge_orders(rows: DataFrame, customers_kept: DataFrame, batch: tuple[str, ...] = ()) -> DataFrame:
     """Judge the orders feed against the kept customers of the same batch."""
     typed = order_values(rows.select(*FEED_COLUMNS["order_rows"]))
-    keys = parent_keys(customers_kept, "customer_id").select(F.col("customer_id").cast("long"))
-    flagged = flag_parent(typed, keys, "customer_id", "_has_parent")
+    keys = (
+        customers_kept.select(*batch, F.col("customer_id").cast("long"))
+        .where(F.col("customer_id").isNotNull()).distinct()
+    )
+    flagged = flag_parent(typed, keys, [*batch, "customer_id"], "_has_parent")
     reason = (
         F.when(~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)), F.lit("invalid_status"))
         .when(F.col("customer_id").isNull() | ~F.col("_has_parent"), F.lit("unknown_customer"))
@@ -170,9 +179,10 @@ def judge_orders(rows: DataFrame, customers_kept: DataFrame) -> DataFrame:
     ).withColumn("_kept", F.when(F.col("reject_reason").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"))
 
 
-def kept_orders(judged: DataFrame) -> DataFrame:
+def kept_orders(judged: DataFrame, batch: tuple[str, ...] = ()) -> DataFrame:
     """The clean orders batch: one row per kept input row, repeats included."""
     return judged.where(F.col("_kept") > 0).select(
+        *batch,
         "order_id",
         F.col("customer_id").cast("int").alias("customer_id"),
         F.col("ts_utc").alias("order_ts"),
@@ -208,11 +218,11 @@ def item_acceptable(prefix: str = "") -> Column:
     )
 
 
-def judge_order_items(rows: DataFrame, orders_kept: DataFrame) -> DataFrame:
+def judge_order_items(rows: DataFrame, orders_kept: DataFrame, batch: tuple[str, ...] = ()) -> DataFrame:
     """Judge the order-lines feed against the kept orders of the same batch."""
     typed = item_values(rows.select(*FEED_COLUMNS["order_item_rows"]))
-    keys = parent_keys(orders_kept, "order_id")
-    flagged = flag_parent(typed, keys, "order_id", "_has_parent")
+    keys = orders_kept.select(*batch, "order_id").where(F.col("order_id").isNotNull()).distinct()
+    flagged = flag_parent(typed, keys, [*batch, "order_id"], "_has_parent")
     reason = (
         F.when(item_non_positive(), F.lit("non_positive_value"))
         .when(F.col("order_id").isNull() | ~F.col("_has_parent"), F.lit("unknown_order"))
@@ -229,9 +239,10 @@ def judge_order_items(rows: DataFrame, orders_kept: DataFrame) -> DataFrame:
     ).withColumn("_kept", F.when(F.col("reject_reason").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"))
 
 
-def kept_order_items(judged: DataFrame) -> DataFrame:
+def kept_order_items(judged: DataFrame, batch: tuple[str, ...] = ()) -> DataFrame:
     """The clean order-lines batch: one row per kept input row, repeats included."""
     return judged.where(F.col("_kept") > 0).select(
+        *batch,
         "order_id", "line_no", "sku",
         F.col("qty").alias("quantity"),
         F.col("price").alias("unit_price"),
@@ -247,7 +258,8 @@ class JudgedBatch:
     """The three judged feeds of one batch, each computed once."""
 
     def __init__(self, customer_rows: DataFrame, order_rows: DataFrame, order_item_rows: DataFrame,
-                 order_parents: DataFrame | None = None, stage_dir: str | None = None):
+                 order_parents: DataFrame | None = None, stage_dir: str | None = None,
+                 batch: tuple[str, ...] = ()):
         """Judge the batch; with ``stage_dir``, write each judged table once as it is made.
 
         Staging computes each judged table a single time (the orders are judged against
@@ -255,10 +267,12 @@ class JudgedBatch:
         a lost executor would otherwise replay.
         """
         self._stage_dir = stage_dir
-        self.customers = self._keep("customer_rows", judge_customers(customer_rows))
-        self.orders = self._keep("order_rows", judge_orders(order_rows, kept_customers(self.customers)))
-        parents = order_parents if order_parents is not None else kept_orders(self.orders)
-        self.order_items = self._keep("order_item_rows", judge_order_items(order_item_rows, parents))
+        self.batch = tuple(batch)
+        b = self.batch
+        self.customers = self._keep("customer_rows", judge_customers(customer_rows, b))
+        self.orders = self._keep("order_rows", judge_orders(order_rows, kept_customers(self.customers, b), b))
+        parents = order_parents if order_parents is not None else kept_orders(self.orders, b)
+        self.order_items = self._keep("order_item_rows", judge_order_items(order_item_rows, parents, b))
 
     def _keep(self, table: str, judged: DataFrame) -> DataFrame:
         if self._stage_dir is None:
@@ -276,10 +290,11 @@ class JudgedBatch:
         return {"customer_rows": self.customers, "order_rows": self.orders, "order_item_rows": self.order_items}
 
     def kept(self) -> dict[str, DataFrame]:
+        b = self.batch
         return {
-            "customer_rows": kept_customers(self.customers),
-            "order_rows": kept_orders(self.orders),
-            "order_item_rows": kept_order_items(self.order_items),
+            "customer_rows": kept_customers(self.customers, b),
+            "order_rows": kept_orders(self.orders, b),
+            "order_item_rows": kept_order_items(self.order_items, b),
         }
 
 

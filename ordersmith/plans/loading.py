@@ -17,6 +17,7 @@ stopped load complete on rerun.  Loads are meant for one writer per target at a
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +117,21 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+    """Stage the tagged rows; count writable and refused rows during the same write."""
+    from pyspark.sql import Observation
+
+    seen = Observation(f"staged-{uuid.uuid4().hex}")
+    counted = df.observe(
+        seen,
+        F.count_if(F.col("load_issue").isNull()).alias("ok"),
+        F.count_if(F.col("load_issue").isNotNull()).alias("bad"),
+    )
+    staged = stage(counted, path)
+    metrics = seen.get
+    return staged, int(metrics.get("ok") or 0), int(metrics.get("bad") or 0)
+
+
 def load_table(
     spark: SparkSession,
     batch: DataFrame,
@@ -131,14 +147,11 @@ def load_table(
     if check_emails:
         stored_emails = target.read(spark).select(normalize_email("email").alias("email"))
     tagged = tag_new_rows(spark, batch, spec, target, parents, stored_emails)
-    staged = stage(tagged, f"{work_dir.rstrip('/')}/staged/{spec.name}")
-    counts = staged.agg(
-        F.count_if(F.col("load_issue").isNull()).alias("ok"), F.count_if(F.col("load_issue").isNotNull()).alias("bad")
-    ).first()
-    if write and counts["ok"]:
+    path = f"{work_dir.rstrip('/')}/staged/{spec.name}"
+    staged, ok, bad = stage_counted(tagged, path)
+    if write and ok:
         target.append(staged.where(F.col("load_issue").isNull()))
-    result = LoadResult(spec.name, int(counts["ok"]) if write else 0, int(counts["bad"]), f"{work_dir}/staged/{spec.name}")
-    return result, staged
+    return LoadResult(spec.name, ok if write else 0, bad, path), staged
 
 
 def quarantine_load_violations(staged: DataFrame, path: str) -> None:
@@ -155,11 +168,14 @@ def load_batch(
     kept: dict[str, DataFrame],
     targets: Targets,
     work_dir: str,
+    quarantine: bool = True,
 ) -> dict[str, tuple[LoadResult, DataFrame]]:
     """Load customers, then orders, then items; each refusing only its violating rows.
 
     Valid parents for orders are the customer target after the customer load, and for
-    items the order target after the order load.
+    items the order target after the order load.  Refused rows stay in the staged
+    tables with their ``load_issue``; with ``quarantine`` they are also appended to the
+    run's quarantine folders.
     """
     out = {}
     out["customers"] = load_table(
@@ -173,8 +189,10 @@ def load_batch(
         spark, kept["order_item_rows"], ORDER_ITEMS, targets.order_items, work_dir,
         parents=targets.orders.read(spark).select("order_id"),
     )
-    for name, (_, staged) in out.items():
-        quarantine_load_violations(staged, f"{work_dir.rstrip('/')}/quarantine/{name}")
+    if quarantine:
+        for name, (result, staged) in out.items():
+            if result.violations:
+                quarantine_load_violations(staged, f"{work_dir.rstrip('/')}/quarantine/{name}")
     return out
 
 
