@@ -141,16 +141,27 @@ def load_table(
     parents: DataFrame | None = None,
     check_emails: bool = False,
     write: bool = True,
+    lock: bool = True,
 ) -> tuple[LoadResult, DataFrame]:
-    """Stage, then append the batch's writable new rows; return the result and the staged rows."""
-    stored_emails = None
-    if check_emails:
-        stored_emails = target.read(spark).select(normalize_email("email").alias("email"))
-    tagged = tag_new_rows(spark, batch, spec, target, parents, stored_emails)
-    path = f"{work_dir.rstrip('/')}/staged/{spec.name}"
-    staged, ok, bad = stage_counted(tagged, path)
-    if write and ok:
-        target.append(staged.where(F.col("load_issue").isNull()))
+    """Stage, then append the batch's writable new rows; return the result and the staged rows.
+
+    With ``lock``, the target's lock is held from reading its keys until the append is
+    committed, so concurrent runs on the same target serialise their inserts.
+    """
+    from contextlib import nullcontext
+
+    from ordersmith.sources.tables import TargetLock
+
+    guard = TargetLock(spark, target.path) if lock and write else nullcontext()
+    with guard:
+        stored_emails = None
+        if check_emails:
+            stored_emails = target.read(spark).select(normalize_email("email").alias("email"))
+        tagged = tag_new_rows(spark, batch, spec, target, parents, stored_emails)
+        path = f"{work_dir.rstrip('/')}/staged/{spec.name}"
+        staged, ok, bad = stage_counted(tagged, path)
+        if write and ok:
+            target.append(staged.where(F.col("load_issue").isNull()))
     return LoadResult(spec.name, ok if write else 0, bad, path), staged
 
 
@@ -481,3 +492,43 @@ SELECT 'order_items', CAST(order_id AS VARCHAR) || '/' || CAST(line_no AS VARCHA
             THEN 'conflicting_rows' ELSE 'missing_parent' END
 FROM (SELECT * FROM ni EXCEPT ALL SELECT * FROM wi) r
 """
+
+
+def concurrent_loads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two load runs write the same targets at once; report keys and rows per target.
+
+    The runs load the cleaned feeds split in two by landing day (even and odd days, so
+    they share customers and parents) from two threads.  Each target's lock serialises
+    the inserts, so no key is stored twice and no writable row is lost.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ordersmith.plans.cleaning import JudgedBatch
+    from ordersmith.schema import TARGETS
+    from ordersmith.session import new_work_dir
+    from ordersmith.sources.tables import read_table
+
+    work = new_work_dir(spark, "concurrent")
+    targets = Targets.at(f"{work}/targets", snapshots_folder=folder)
+    for t in targets.by_name().values():
+        t.ensure(spark)
+    feeds = {n: read_table(spark, folder, n) for n in ("customer_rows", "order_rows", "order_item_rows")}
+    halves = []
+    for parity in (0, 1):
+        part = {n: f.where(F.dayofmonth("landed_on") % 2 == parity) for n, f in feeds.items()}
+        batch = JudgedBatch(part["customer_rows"], part["order_rows"], part["order_item_rows"],
+                            stage_dir=f"{work}/run{parity}")
+        halves.append(batch.kept())
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        runs = list(pool.map(lambda i: load_batch(spark, halves[i], targets, f"{work}/run{i}"), (0, 1)))
+    rows = []
+    for name, target in targets.by_name().items():
+        current = target.read(spark)
+        key = list(TARGETS[name].key)
+        total = current.count()
+        distinct = current.select(*key).distinct().count()
+        rows.append((name, total, distinct, total - distinct, runs[0][name][0].written, runs[1][name][0].written))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_after bigint, distinct_keys bigint, repeated_keys bigint, "
+              "written_by_first bigint, written_by_second bigint",
+    )

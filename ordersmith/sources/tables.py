@@ -8,6 +8,7 @@ already stored.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +70,80 @@ class Target:
 
     def append(self, df: DataFrame) -> None:
         df.select(*self.schema.names).write.mode("append").parquet(self.path)
+
+
+class TargetLock:
+    """Mutual exclusion for writers of one target, through a lock file next to it.
+
+    The lock file is created with ``overwrite=false``, which the file system performs
+    atomically, so only one writer can hold it.  It records a lease expiry: a writer
+    that died while holding the lock blocks others only until the lease runs out.  A
+    load holds the lock from reading the target's keys until its append is committed,
+    so two runs never both insert the same new key.
+    """
+
+    def __init__(self, spark: SparkSession, target_path: str, lease_seconds: int = 600, poll_seconds: float = 0.5):
+        self.spark = spark
+        self.path = f"{target_path.rstrip('/')}.lock"
+        self.lease_ms = lease_seconds * 1000
+        self.poll = poll_seconds
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _now_ms(self) -> int:
+        return int(self.spark.sparkContext._jvm.java.lang.System.currentTimeMillis())
+
+    def acquire(self) -> None:
+        import time
+
+        fs, hpath = self._fs()
+        while True:
+            if self._create_exclusive(fs, hpath, str(self._now_ms() + self.lease_ms)):
+                return
+            if self._expired(fs, hpath):
+                fs.delete(hpath, False)
+                continue
+            time.sleep(self.poll)
+
+    def _create_exclusive(self, fs, hpath, text: str) -> bool:
+        """Create the lock file only if absent, atomically; False if another writer has it."""
+        try:
+            if fs.getScheme() == "file":
+                # The local file system's create checks and then creates; an exclusive
+                # open is a single atomic step.
+                fd = os.open(hpath.toUri().getPath(), os.O_CREAT | os.O_EXCL | os.O_WRONLY)
+                with os.fdopen(fd, "w") as out:
+                    out.write(text)
+                return True
+            out = fs.create(hpath, False)
+            out.writeBytes(text)
+            out.close()
+            return True
+        except Exception:
+            return False
+
+    def _expired(self, fs, hpath) -> bool:
+        try:
+            stream = fs.open(hpath)
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = reader.readLine()
+            stream.close()
+            return bool(text) and int(text) < self._now_ms()
+        except Exception:
+            return False
+
+    def release(self) -> None:
+        fs, hpath = self._fs()
+        fs.delete(hpath, False)
+
+    def __enter__(self) -> "TargetLock":
+        self.acquire()
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()

@@ -40,3 +40,12 @@ def test_all_or_nothing_leaves_targets_unchanged_on_violation(spark, sf01):
 def test_refusals_match_reference(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     assert_same(loading.load_refusals_job(spark, folder), folder, loading.LOAD_REFUSALS_SQL)
+
+
+def test_concurrent_runs_store_each_key_once(spark, sf001):
+    rows = {r.table_name: r for r in loading.concurrent_loads_job(spark, sf001).collect()}
+    assert set(rows) == {"customers", "orders", "order_items"}
+    for r in rows.values():
+        assert r.repeated_keys == 0
+        assert r.rows_after == r.distinct_keys
+        assert r.written_by_first + r.written_by_second > 0
