@@ -17,7 +17,6 @@ stopped load complete on rerun.  Loads are meant for one writer per target at a
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,18 +117,13 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int, int]:
-    """Stage the tagged rows; count writable and refused rows during the same write."""
-    from pyspark.sql import Observation
-
-    seen = Observation(f"staged-{uuid.uuid4().hex}")
-    counted = df.observe(
-        seen,
+    """Stage the tagged rows, then count writable and refused rows from the staged copy."""
+    staged = stage(df, path)
+    counts = staged.agg(
         F.count_if(F.col("load_issue").isNull()).alias("ok"),
         F.count_if(F.col("load_issue").isNotNull()).alias("bad"),
-    )
-    staged = stage(counted, path)
-    metrics = seen.get
-    return staged, int(metrics.get("ok") or 0), int(metrics.get("bad") or 0)
+    ).first()
+    return staged, int(counts["ok"] or 0), int(counts["bad"] or 0)
 
 
 def load_table(

@@ -100,6 +100,7 @@ class TargetLock:
         import time
 
         fs, hpath = self._fs()
+        fs.mkdirs(hpath.getParent())
         while True:
             if self._create_exclusive(fs, hpath, str(self._now_ms() + self.lease_ms)):
                 return
@@ -110,22 +111,35 @@ class TargetLock:
 
     def _create_exclusive(self, fs, hpath, text: str) -> bool:
         """Create the lock file only if absent, atomically; False if another writer has it."""
-        try:
-            if fs.getScheme() == "file":
-                # The local file system's create checks and then creates; an exclusive
-                # open is a single atomic step.
+        if fs.getScheme() == "file":
+            # The local file system's create checks and then creates; an exclusive open
+            # is a single atomic step.
+            try:
                 fd = os.open(hpath.toUri().getPath(), os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-                with os.fdopen(fd, "w") as out:
-                    out.write(text)
-                return True
-            out = fs.create(hpath, False)
-            out.writeBytes(text)
-            out.close()
+            except FileExistsError:
+                return False
+            with os.fdopen(fd, "w") as out:
+                out.write(text)
             return True
-        except Exception:
+        if fs.exists(hpath):
             return False
+        try:
+            out = fs.create(hpath, False)
+        except Exception as error:
+            if "FileAlreadyExists" in type(error).__name__ or "already exists" in str(error).lower():
+                return False
+            raise
+        out.writeBytes(text)
+        out.close()
+        return True
 
     def _expired(self, fs, hpath) -> bool:
+        """True once the holder's lease has run out (by its note, or by the file's age)."""
+        try:
+            status = fs.getFileStatus(hpath)
+        except Exception:
+            return False
+        lease_end = status.getModificationTime() + self.lease_ms
         try:
             stream = fs.open(hpath)
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -133,9 +147,11 @@ class TargetLock:
             )
             text = reader.readLine()
             stream.close()
-            return bool(text) and int(text) < self._now_ms()
+            if text and text.strip().isdigit():
+                lease_end = int(text)
         except Exception:
-            return False
+            pass
+        return lease_end < self._now_ms()
 
     def release(self) -> None:
         fs, hpath = self._fs()
