@@ -155,7 +155,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, with_ids: boo
         packer = Packer(TaskContext.get().partitionId() << 32, with_ids=with_ids)
         for batch in batches:
             rows = []
-            for k, (doc_id, ids) in enumerate(encoded_documents(batch[0].to_pylist(), batch[1].to_pylist(), path), 1):
+            for k, (doc_id, ids) in enumerate(encoded_documents(batch[0], batch[1], path), 1):
                 packer.add(doc_id, ids)
                 if k % 100 == 0:
                     packer.close_windows()

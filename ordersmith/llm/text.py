@@ -15,7 +15,7 @@ import xxhash
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 LOWER_CASE = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 
 
 def encoded(text: str | None) -> bytes:

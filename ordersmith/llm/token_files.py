@@ -115,7 +115,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
             writer, index = _Writer(sink, kind), pa.ipc.new_file(index_sink, INDEX)
             for batch in batches:
                 lengths = []
-                for _, ids in encoded_documents(batch[0].to_pylist(), batch[1].to_pylist(), path):
+                for _, ids in encoded_documents(batch[0], batch[1], path):
                     writer.add(ids)
                     lengths.append(len(ids) // 4)
                 index.write_batch(pa.RecordBatch.from_arrays([batch[0], pa.array(lengths, pa.int64())], schema=INDEX))

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-
-from ordersmith.llm.text import encoded
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 WORD_END = "</w>"
-CACHED_WORDS = 500_000
-# Characters of text whose words are looked up together.
-SLICE_CHARS = 1_000_000
+CACHED_WORDS = 400_000
+# Characters of text that are encoded together.
+SLICE_CHARS = 3_000_000
+# Byte-level vocabularies write each byte as a character: bytes that print in Latin-1 stand
+# for themselves, the others follow from character 256 on.
+PRINTED_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+OTHER_BYTES = sorted(set(range(0x100)) - PRINTED_BYTES)
+BYTE_CHARACTERS = [" " if b == 0x20 else chr(b if b in PRINTED_BYTES else 256 + OTHER_BYTES.index(b)) for b in range(0x100)]
 
 
 def default_vocabulary() -> str:
@@ -28,60 +34,83 @@ def default_vocabulary() -> str:
 class TextEncoder:
     """Texts to ids, as little-endian unsigned 32-bit integers.
 
-    A vocabulary that drops white space and marks the ends of words gives a word the same
-    ids in any text.  Its words are encoded once and then looked up, several times faster
-    than encoding texts.  With other vocabularies whole texts are encoded.
+    A vocabulary that ignores case and white space and marks the ends of words gives a word
+    the same ids in any text.  The distinct words of many texts are then encoded once, and
+    their ids put together again for each text: several times faster than encoding texts.
+    With other vocabularies whole texts are encoded.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix") == WORD_END
+        settings = json.loads(self.tokenizer.to_str())
+        self.by_word = settings["model"].get("end_of_word_suffix") == WORD_END and "Lowercase" in json.dumps(settings["normalizer"])
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.known: dict[bytes, bytes] = {}
+        # For words of plain letters, which need no normalising: the same merges, less work.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = WhitespaceSplit()
+        self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """Ids of each text, without special tokens; a null text has none."""
+        texts = texts.fill_null("")
         if not self.by_word:
-            return self._encode_whole([x or "" for x in texts])
-        split = [encoded(x).split() for x in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = {w for words in split for w in words}
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            return self._encode_whole(texts.to_pylist())
+        special = pc.any(pc.match_substring(texts, "<|")).as_py()
+        words = pc.ascii_split_whitespace(texts if special else pc.ascii_lower(texts))
+        distinct = words.flatten().dictionary_encode()
+        found = self._look_up(distinct.dictionary.to_pylist())
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        at, starts = distinct.indices.to_numpy(), np.cumsum(sizes) - sizes
+        word_ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        moved = np.repeat(starts[at] - word_ends[:-1], sizes[at])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(word_ends[-1]) + moved]
+        offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
+        bounds = word_ends[offsets].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, words: Iterable[bytes]) -> None:
-        plain, marked, others = set(), [], []
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words.  Those that end in a mark are their letters' ids and the mark's."""
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known = self.known = {w: known[w] for w in [*words, ""] if w in known}
+        letters, marked, others = set(), [], {",", "."} - known.keys()
         for word in words:
-            text = word.decode("utf-8", "surrogatepass")
-            if text.isalpha():
-                plain.add(word)
-            elif text[-1] in ",." and text[:-1].isalpha():
+            if word in known:
+                continue
+            if word.isalpha():
+                letters.add(word)
+            elif word[-1] in ",." and word[:-1].isalpha():
                 marked.append(word)
-                plain.update(w for w in (word[:-1], word[-1:]) if w not in self.known)
+                if word[:-1] not in known:
+                    letters.add(word[:-1])
             else:
-                others.append(word)
-        plain.difference_update(marks := [w for w in (b",", b".") if w in plain])
-        others += marks
-        together = list(plain)
+                others.add(word)
+        together = list(letters)
         for k in range(0, len(together), 1000):
-            others += self._learn_letters(together[k : k + 1000])
-        self.known.update(zip(others, self._encode_whole([w.decode("utf-8", "surrogatepass") for w in others])))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+            others.update(self._learn_letters(together[k : k + 1000]))
+        others = list(others)
+        known.update(zip(others, self._encode_whole(others)))
+        known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
+        return [known[w] for w in words]
 
-    def _learn_letters(self, words: list[bytes]) -> list[bytes]:
+    def _learn_letters(self, words: list[str]) -> list[str]:
         """Encode words of letters as one text, and cut its ids where words end.
 
-        Returns the words if some word came apart, so that there are more ends than words.
+        Returns the words if there is a letter beyond Latin-1, whose normal form can differ.
         """
-        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        text = " ".join(words)
+        if not text.isascii():
+            if max(text) > "\xff":
+                return words
+            text = "".join([BYTE_CHARACTERS[b] for b in text.lower().encode()])
+        ids = np.array(self.letters.encode(text, add_special_tokens=False).ids, "<u4")
         ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
         if len(ends) != len(words):
             return words
@@ -98,13 +127,13 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def encoded_documents(keys: list, texts: list[str | None], path: str) -> Iterator[tuple[object, bytes]]:
+def encoded_documents(keys: pa.Array, texts: pa.StringArray, path: str) -> Iterator[tuple[object, bytes]]:
     """(key, ids) of each document, the end id last, a bounded amount of text at a time."""
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    start = chars = 0
-    for k, text in enumerate(texts):
-        chars += len(text or "")
-        if chars >= SLICE_CHARS or k + 1 == len(texts):
-            for key, ids in zip(keys[start : k + 1], encoder(path).encode(texts[start : k + 1])):
-                yield key, ids + end
-            start, chars = k + 1, 0
+    chars = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = chars[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(chars, before + SLICE_CHARS, side="right")))
+        yield from zip(keys[start:stop].to_pylist(), [x + end for x in encoder(path).encode(texts[start:stop])])
+        start = stop
