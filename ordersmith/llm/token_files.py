@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
         store, inner = _located(folder)
         store.create_dir(inner, recursive=True)
         target, own = f"{inner}/part-{part:06d}.arrow", f"{inner}/.writing-{part:06d}-{uuid.uuid4().hex[:8]}"
-        kind = np.dtype("uint16" if len(encoder(path).ends_word) <= 2**16 else "uint32")
+        kind = np.dtype("uint16" if encoder(path).largest_id < 2**16 else "uint32")
         total, seen = 0, False
         with store.open_output_stream(own) as sink, store.open_output_stream(f"{own}.index") as index_sink:
             writer, index = _Writer(sink, kind), pa.ipc.new_file(index_sink, INDEX)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,19 +12,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 WORD_END = "</w>"
 CACHED_WORDS = 400_000
 # Characters of text that are encoded together.
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 4_000_000
 # Byte-level vocabularies write each byte as a character: bytes that print in Latin-1 stand
 # for themselves, the others follow from character 256 on.
 PRINTED_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 OTHER_BYTES = sorted(set(range(0x100)) - PRINTED_BYTES)
-BYTE_CHARACTERS = [" " if b == 0x20 else chr(b if b in PRINTED_BYTES else 256 + OTHER_BYTES.index(b)) for b in range(0x100)]
+BYTE_CHARACTERS = [chr(b if b in PRINTED_BYTES else 256 + OTHER_BYTES.index(b)) for b in range(0x100)]
 
 
 def default_vocabulary() -> str:
@@ -44,12 +44,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         settings = json.loads(self.tokenizer.to_str())
         self.by_word = settings["model"].get("end_of_word_suffix") == WORD_END and "Lowercase" in json.dumps(settings["normalizer"])
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        # For words of plain letters, which need no normalising: the same merges, less work.
-        self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.pre_tokenizer = WhitespaceSplit()
+        self.largest_id = max(self.tokenizer.get_vocab().values())
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
@@ -62,11 +58,13 @@ class TextEncoder:
         distinct = words.flatten().dictionary_encode()
         found = self._look_up(distinct.dictionary.to_pylist())
 
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
         at, starts = distinct.indices.to_numpy(), np.cumsum(sizes) - sizes
-        word_ends = np.concatenate([[0], np.cumsum(sizes[at])])
-        moved = np.repeat(starts[at] - word_ends[:-1], sizes[at])
-        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(word_ends[-1]) + moved]
+        word_sizes = sizes[at]
+        word_ends = np.concatenate([[0], np.cumsum(word_sizes)])
+        moved = np.repeat((starts[at] - word_ends[:-1]).astype(np.int32), word_sizes)
+        moved += np.arange(len(moved), dtype=np.int32)
+        ids = np.frombuffer(b"".join(found), "<u4")[moved]
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
         bounds = word_ends[offsets].tolist()
         return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
@@ -80,45 +78,27 @@ class TextEncoder:
         known = self.known
         if len(known) > CACHED_WORDS:
             known = self.known = {w: known[w] for w in [*words, ""] if w in known}
-        letters, marked, others = set(), [], {",", "."} - known.keys()
+        marked, others = [], [m for m in ",." if m not in known]
         for word in words:
             if word in known:
                 continue
-            if word.isalpha():
-                letters.add(word)
-            elif word[-1] in ",." and word[:-1].isalpha():
+            letters = word[:-1] if word[-1] in ",." else word
+            if not letters.isalpha() or not letters.isascii() and max(letters) > "\xff":
+                others.append(word)
+                continue
+            if letters not in known:
+                known[letters] = self._merged(letters)
+            if letters is not word:
                 marked.append(word)
-                if word[:-1] not in known:
-                    letters.add(word[:-1])
-            else:
-                others.add(word)
-        together = list(letters)
-        for k in range(0, len(together), 1000):
-            others.update(self._learn_letters(together[k : k + 1000]))
-        others = list(others)
         known.update(zip(others, self._encode_whole(others)))
         known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
         return [known[w] for w in words]
 
-    def _learn_letters(self, words: list[str]) -> list[str]:
-        """Encode words of letters as one text, and cut its ids where words end.
-
-        Returns the words if there is a letter beyond Latin-1, whose normal form can differ.
-        """
-        text = " ".join(words)
-        if not text.isascii():
-            if max(text) > "\xff":
-                return words
-            text = "".join([BYTE_CHARACTERS[b] for b in text.lower().encode()])
-        ids = np.array(self.letters.encode(text, add_special_tokens=False).ids, "<u4")
-        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-        if len(ends) != len(words):
-            return words
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = raw[start:end]
-            start = end
-        return []
+    def _merged(self, word: str) -> bytes:
+        """Ids of a word of Latin-1 letters, whose normal form is its lower case."""
+        if not word.isascii():
+            word = "".join([BYTE_CHARACTERS[b] for b in word.lower().encode()])
+        return array("I", [x.id for x in self.merge(word)]).tobytes()
 
 
 @lru_cache(maxsize=2)
