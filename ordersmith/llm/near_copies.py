@@ -15,7 +15,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
@@ -64,13 +64,6 @@ def _summaries(texts: Iterator[pa.Array], words: int, percent: int) -> Iterator[
         yield pa.StructArray.from_arrays([sizes, pa.array(prints, pa.binary()), _lists(first)], ["n", "print", "first"])
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """Of rows (id, n, shingle), those whose shingle another set has too."""
-    others = Window.partitionBy("shingle").orderBy("id")
-    near = rows.withColumn("one", F.lag("id").over(others)).withColumn("other", F.lead("id").over(others))
-    return near.filter("one is not null or other is not null").drop("one", "other")
-
-
 def choose_boundary(sizes: dict[int, int], percent: int) -> int:
     """The largest size to enumerate subsets for, at the least total number of rows.
 
@@ -114,43 +107,59 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(near).select("a", "b")
 
 
+def _possible(n_a: str, s_a: str, n_b: str, s_b: str, percent: int) -> Column:
+    """Whether sets of these sizes and numbers of shared shingles can be near copies."""
+    most = F.least(s_a, s_b)
+    return 100 * most >= percent * (F.col(n_a) + F.col(n_b) - most)
+
+
+def _star_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links from sets to the most typical one in a list of theirs, unless both are in one component already."""
+    hub = F.max(F.struct("typical", "id", "n", "s", "component_id")).over(Window.partitionBy("shingle"))
+    stars = lists.withColumn("hub", hub).select("*", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.s").alias("s_b"))
+    stars = stars.filter(F.col("component_id") != F.col("hub.component_id")).filter(_possible("n", "s", "n_b", "s_b", percent))
+    return staged(_verified(stars.select(F.col("id").alias("a"), "b").distinct(), sets, percent), "near-links")
+
+
+def _open_lists(lists: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The lists that still hold several components, without sets that can't be near copies of any other there."""
+    found, in_list = connected_components(links).withColumnRenamed("node", "id"), Window.partitionBy("shingle")
+    rows = lists.drop("component_id").join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    rows = rows.withColumn("least_n", F.greatest(F.min("n").over(in_list), "s"))
+    rows = rows.filter(100 * F.col("s") >= percent * (F.col("n") + F.col("least_n") - F.col("s")))
+    several = F.min("component_id").over(in_list) != F.max("component_id").over(in_list)
+    return staged(rows.withColumn("several", several).filter("several").select(*lists.columns), "open-lists")
+
+
 def _large_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all near copies among sets of (id, n, shingles).
 
     Only shingles that several sets have can be shared, and a near copy shares at least
     ``percent`` of a set.  So most sets drop out, and of the others a few of the rarest
     shared shingles must hold one that a near copy has as well.  In the list of each such
-    shingle, every set is first compared with one: that with the fewest shingles of its
-    own, mostly the text the others were copied from.  What still lies in several
-    components is then compared pair by pair, where the counts leave a link possible.
+    shingle, every set is first compared with one: that whose shingles the most sets have,
+    mostly the text the others were copied from.  This is repeated among the components
+    that are left as long as it finds links.  What then still lies in several components is
+    compared pair by pair, where the counts leave a link possible.
     """
     rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     listed = rows.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).filter("df > 1")
     per_set = Window.partitionBy("id")
     listed = listed.withColumn("s", F.count("*").over(per_set)).filter(100 * F.col("s") >= percent * F.col("n"))
+    listed = listed.withColumn("typical", F.sum(F.log2("df")).over(per_set) / F.col("n"))
     listed = listed.withColumn("at", F.row_number().over(per_set.orderBy("df", "shingle")))
     needed = F.ceil(F.col("n") * percent / F.lit(100)).cast("long")
-    listed = staged(listed.filter(F.col("at") <= F.col("s") - needed + 1).select("shingle", "id", "n", "s"), "lists")
-    kept = staged(sets.join(listed.select("id").distinct(), "id"), "candidate-sets")
-
-    def possible(n_a: str, s_a: str, n_b: str, s_b: str):
-        most = F.least(s_a, s_b)
-        return 100 * most >= percent * (F.col(n_a) + F.col(n_b) - most)
-
-    hub = F.min(F.struct((F.col("n") - F.col("s")).alias("own"), "id", "n", "s")).over(Window.partitionBy("shingle"))
-    stars = listed.withColumn("hub", hub).select("id", "n", "s", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.s").alias("s_b"))
-    stars = stars.filter(F.col("id") != F.col("b")).filter(possible("n", "s", "n_b", "s_b"))
-    links = staged(_verified(stars.select(F.col("id").alias("a"), "b").distinct(), kept, percent), "near-links")
-
-    found = connected_components(links).withColumnRenamed("node", "id")
-    open_ = listed.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    in_list = Window.partitionBy("shingle")
-    open_ = open_.withColumn("least_n", F.greatest(F.min("n").over(in_list), "s"))
-    open_ = open_.filter(100 * F.col("s") >= percent * (F.col("n") + F.col("least_n") - F.col("s")))
-    open_ = open_.withColumn("several", F.min("component_id").over(in_list) != F.max("component_id").over(in_list))
-    open_ = staged(open_.filter("several").select("shingle", "id", "n", "s", "component_id"), "open-lists")
-    other = open_.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "s", "component_id")])
-    rest = open_.join(other, "shingle").filter("component_id < component_id_b").filter(possible("n", "s", "n_b", "s_b"))
+    listed = listed.filter(F.col("at") <= F.col("s") - needed + 1).withColumn("component_id", F.col("id"))
+    lists = staged(listed.select("shingle", "id", "n", "s", "typical", "component_id"), "lists")
+    kept = staged(sets.join(lists.select("id").distinct(), "id"), "candidate-sets")
+
+    links = new = _star_links(lists, kept, percent)
+    while not new.isEmpty():
+        lists = _open_lists(lists, links, percent)
+        new = _star_links(lists, kept, percent)
+        links = links.union(new)
+    other = lists.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "s", "component_id")])
+    rest = lists.join(other, "shingle").filter("component_id < component_id_b").filter(_possible("n", "s", "n_b", "s_b", percent))
     rest = rest.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
     return links.union(_verified(rest, kept, percent))
 
@@ -178,16 +187,19 @@ def near_copy_components(
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     all_sets = staged(docs.select("id", summary("text").alias("s")).select("id", "s.*"), "shingle-summaries")
     real = all_sets.filter("id is not null and n > 0")
-    distinct = real.groupBy("print").agg(F.min("id").alias("id"))
+    distinct = real.groupBy("print").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.count("*").alias("copies"))
     distinct = staged(distinct, "distinct-sets")
     sizes = {r["n"]: r["count"] for r in real.filter(F.col("n") <= LARGEST_SMALL_SET).groupBy("n").count().collect()}
     boundary = choose_boundary(sizes, percent)
     large = 100 * F.col("n") >= percent * (boundary + 1)
 
-    first = real.join(distinct, ["print", "id"])
-    listed = _shared(first.filter(large).select("id", "n", F.explode("first").alias("shingle")))
-    likely = listed.groupBy("id", "n").count().filter(100 * F.col("count") >= EXTRA_PERCENT * F.col("n")).select("id", "n")
-    small = first.filter(F.col("n") <= boundary).select("id", "n")
+    short = F.xxhash64("print").alias("short")
+    listed = real.filter(large).select(short, F.explode("first").alias("shingle"))
+    same = Window.partitionBy("shingle")
+    shared = listed.withColumn("least", F.min("short").over(same)).withColumn("most", F.max("short").over(same)).filter("least < most")
+    counts = shared.groupBy("short").count().join(distinct.withColumn("short", short), "short")
+    likely = counts.filter(100 * F.col("count") >= EXTRA_PERCENT * F.col("n") * F.col("copies")).select("id", "n")
+    small = distinct.filter(F.col("n") <= boundary).select("id", "n")
     wanted = staged(likely.union(small).distinct(), "likely-sets")
     sets = staged(docs.join(wanted, "id").select("id", "n", shingles("text").alias("shingles")), "shingle-sets")
 
