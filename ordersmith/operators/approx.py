@@ -56,7 +56,6 @@ def approx_top_k(
     k: int,
     sums: dict[str, F.Column],
     capacity: int = 256,
-    max_capacity: int = 1 << 20,
 ) -> DataFrame:
     """The k keys with the largest sum of ``sums[weight]``, with every sum in ``sums``.
 
@@ -85,8 +84,7 @@ def approx_top_k(
         totals = stats.agg(F.sum("_total").alias("w"), F.max("_pruned").alias("pruned")).first()
         bound = (totals["w"] or 0.0) / (capacity + 1)
         kth = float(top[-1][weight]) if len(top) == k else None
-        exact_enough = not totals["pruned"] or (kth is not None and bound < kth)
-        if exact_enough or capacity >= max_capacity:
+        if not totals["pruned"] or (kth is not None and bound < kth):
             break
         capacity *= 4
     result_schema = T.StructType(key_fields + [T.StructField(n, T.DoubleType()) for n in sums])

@@ -34,6 +34,7 @@ from ordersmith.functions import (
 from ordersmith.operators.dedup import collapse_copies, expand_copies
 from ordersmith.operators.joins import flag_parent, parent_keys
 from ordersmith.schema import ALLOWED_STATUSES, CUSTOMER_ROWS, ORDER_ITEM_ROWS, ORDER_ROWS
+from ordersmith.session import new_work_dir
 from ordersmith.sources.tables import read_table
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -369,14 +370,18 @@ def clean_order_items_job(spark, folder: str) -> DataFrame:
     return JudgedBatch.from_folder(spark, folder).kept()["order_item_rows"]
 
 
-def row_count_audit_job(spark, folder: str) -> DataFrame:
-    judged = JudgedBatch.from_folder(spark, folder).judged()
-    parts = [outcome_counts(t, j) for t, j in judged.items()]
+def row_count_audit(batch: JudgedBatch) -> DataFrame:
+    """Rows read, kept and rejected per reason of all three feeds."""
+    parts = [outcome_counts(t, j) for t, j in batch.judged().items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def row_count_audit_job(spark, folder: str) -> DataFrame:
+    return row_count_audit(JudgedBatch.from_folder(spark, folder, stage_dir=new_work_dir(spark, "audit")))
+
+
 def reject_counts_by_day_job(spark, folder: str) -> DataFrame:
-    judged = JudgedBatch.from_folder(spark, folder).judged()
+    judged = JudgedBatch.from_folder(spark, folder, stage_dir=new_work_dir(spark, "rejects-by-day")).judged()
     parts = [rejects_by_day(t, j) for t, j in judged.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -394,8 +399,6 @@ def write_quarantine(batch: JudgedBatch, folder: str) -> dict[str, str]:
 
 def quarantine_rejects_job(spark, folder: str) -> DataFrame:
     """Write the quarantine tables to a fresh work folder and return their ids."""
-    from ordersmith.session import new_work_dir
-
     work = new_work_dir(spark, "quarantine")
     paths = write_quarantine(JudgedBatch.from_folder(spark, folder, stage_dir=work), f"{work}/quarantine")
     parts = [quarantine_projection(t, spark.read.parquet(p)) for t, p in paths.items()]

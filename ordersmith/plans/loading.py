@@ -17,16 +17,17 @@ stopped load complete on rerun.  Loads are meant for one writer per target at a
 
 from __future__ import annotations
 
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.functions import normalize_email
 from ordersmith.operators.dedup import collapse_copies
 from ordersmith.operators.joins import flag_parent, parent_keys
 from ordersmith.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, STORE_TABLE, TableSpec
-from ordersmith.sources.tables import Target, table_path
+from ordersmith.sources.tables import Target, TargetLock, table_path
 
 # Why a new row is refused by a load.
 CONFLICTING_ROWS = "conflicting_rows"
@@ -94,10 +95,8 @@ def tag_new_rows(
     """
     rows = collapse_copies(_conform(batch, spec)).drop("_copies")
     key = list(spec.key)
-    stored_keys = target.read(spark).select(*key).distinct()
-    new = rows.join(stored_keys, key, "left_anti")
-    per_key = new.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"))
-    tagged = new.join(per_key, key, "inner")
+    new = rows.join(target.read(spark).select(*key), key, "left_anti").dropna(subset=key)
+    tagged = new.withColumn("_variants", F.count("*").over(Window.partitionBy(*key)))
     issue = F.when(F.col("_variants") > 1, F.lit(CONFLICTING_ROWS))
     if parents is not None:
         fk = spec.parent_key
@@ -142,12 +141,7 @@ def load_table(
     With ``lock``, the target's lock is held from reading its keys until the append is
     committed, so concurrent runs on the same target serialise their inserts.
     """
-    from contextlib import nullcontext
-
-    from ordersmith.sources.tables import TargetLock
-
-    guard = TargetLock(spark, target.path) if lock and write else nullcontext()
-    with guard:
+    with TargetLock(spark, target.path) if lock and write else nullcontext() as held:
         stored_emails = None
         if check_emails:
             stored_emails = target.read(spark).select(normalize_email("email").alias("email"))
@@ -155,10 +149,20 @@ def load_table(
         path = f"{work_dir.rstrip('/')}/staged/{spec.name}"
         staged, ok, bad = stage_counted(tagged, path)
         if write and ok:
+            if held:
+                held.check()
             target.append(staged.where(F.col("load_issue").isNull()))
+    if write:
+        record_load(spark, work_dir, spec.name, ok, bad)
     return LoadResult(spec.name, ok if write else 0, bad, path), staged
 
 
+def record_load(spark: SparkSession, work_dir: str, table: str, written: int, refused: int, failure: str | None = None) -> None:
+    """Keep what a load did with the run: rows written and refused, or why it failed."""
+    row = spark.createDataFrame([(table, written, refused, failure)], "table_name string, written long, refused long, failure string")
+    row.write.mode("append").parquet(f"{work_dir.rstrip('/')}/loads")
+
+
 def quarantine_load_violations(staged: DataFrame, path: str) -> None:
     """Keep the rows a load refused, whole, with the reason."""
     staged.where(F.col("load_issue").isNotNull()).write.mode("append").parquet(path)
@@ -202,10 +206,16 @@ def load_batch(
 
 
 def load_batch_all_or_nothing(
-    spark: SparkSession,
-    kept: dict[str, DataFrame],
-    targets: Targets,
-    work_dir: str,
+    spark: SparkSession, kept: dict[str, DataFrame], targets: Targets, work_dir: str
+) -> list[LoadResult]:
+    """Load the batch as one unit, holding the locks of all targets from validation to the last append."""
+    with ExitStack() as stack:
+        locks = [stack.enter_context(TargetLock(spark, t.path)) for t in targets.by_name().values()]
+        return _validate_and_load(spark, kept, targets, work_dir, locks)
+
+
+def _validate_and_load(
+    spark: SparkSession, kept: dict[str, DataFrame], targets: Targets, work_dir: str, locks: list[TargetLock]
 ) -> list[LoadResult]:
     """Validate all three batches first; write parents first only if nothing is refused.
 
@@ -241,6 +251,8 @@ def load_batch_all_or_nothing(
             violations={n: staged[n].where(F.col("load_issue").isNotNull()) for n in refused},
             report=None,
         )
+    for lock in locks:
+        lock.check()
     for name in ("customers", "orders", "order_items"):
         rows = written_rows(staged[name])
         target = targets.by_name()[name]
@@ -249,6 +261,7 @@ def load_batch_all_or_nothing(
         results[name].written = rows.count()
         results[name].rows_before = before[name]
         results[name].rows_after = before[name] + results[name].written
+        record_load(spark, work_dir, name, results[name].written, 0)
     return list(results.values())
 
 
@@ -310,6 +323,8 @@ def load_all_or_nothing_job(spark: SparkSession, folder: str) -> DataFrame:
             rows.write.mode("overwrite").parquet(f"{work}/quarantine/{name}")
         results = [LoadResult(n, 0, 0, "", rows_before=c, rows_after=c)
                    for n, c in ((n, t.read(spark).count()) for n, t in targets.by_name().items())]
+        for name, rows in refused.violations.items():
+            record_load(spark, work, name, 0, rows.count(), str(refused))
         outcome = "unchanged"
     rows = [(r.table, r.rows_before, r.rows_after, outcome) for r in results]
     return _report(spark, rows, "table_name string, rows_before bigint, rows_after bigint, outcome string")

@@ -8,7 +8,9 @@ already stored.
 
 from __future__ import annotations
 
-import os
+import threading
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +21,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Feed tables carry raw text that every job parses; they are spread over all cores when
-# the files arrive as fewer splits than the cluster has task slots.
-FEED_TABLES = ("customer_rows", "order_rows", "order_item_rows")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's task slots if its scan has fewer splits.
-
-    A feed that lands as one large row group is otherwise parsed by a single task.  With
-    the many files of a real landing zone the scan already has more splits than slots,
-    and nothing is added to the plan.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``folder``; feeds are spread for parsing."""
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if name in FEED_TABLES else df
+    """Read the Parquet table ``name`` from ``folder``."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -72,90 +55,103 @@ class Target:
         df.select(*self.schema.names).write.mode("append").parquet(self.path)
 
 
+class LockLost(RuntimeError):
+    """Another writer took the lock over, because it wasn't renewed in time."""
+
+
 class TargetLock:
     """Mutual exclusion for writers of one target, through a lock file next to it.
 
-    The lock file is created with ``overwrite=false``, which the file system performs
-    atomically, so only one writer can hold it.  It records a lease expiry: a writer
-    that died while holding the lock blocks others only until the lease runs out.  A
-    load holds the lock from reading the target's keys until its append is committed,
-    so two runs never both insert the same new key.
+    Only one writer can create the file.  It holds the writer's token and the end of its
+    lease.  While the lock is held, a thread renews the lease, so a load may take any time;
+    a writer that died blocks others only until its lease runs out.  A load holds the lock
+    from reading the target's keys until its append is committed, and calls ``check`` right
+    before the append, so two runs never both insert the same new key.
     """
 
-    def __init__(self, spark: SparkSession, target_path: str, lease_seconds: int = 600, poll_seconds: float = 0.5):
-        self.spark = spark
-        self.path = f"{target_path.rstrip('/')}.lock"
-        self.lease_ms = lease_seconds * 1000
-        self.poll = poll_seconds
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-    def _now_ms(self) -> int:
-        return int(self.spark.sparkContext._jvm.java.lang.System.currentTimeMillis())
+    def __init__(self, spark: SparkSession, target_path: str, lease_seconds: float = 600, poll_seconds: float = 0.5):
+        self.jvm = spark.sparkContext._jvm
+        self.file = self.jvm.org.apache.hadoop.fs.Path(f"{target_path.rstrip('/')}.lock")
+        self.fs = self.file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.lease, self.poll, self.token = lease_seconds, poll_seconds, uuid.uuid4().hex
+        self.stopped = threading.Event()
 
     def acquire(self) -> None:
-        import time
+        self.fs.mkdirs(self.file.getParent())
+        while not self._create():
+            holder, ends = self._note()
+            if ends < time.time():
+                self._set_aside(holder)
+            else:
+                time.sleep(self.poll)
+        self.stopped.clear()
+        threading.Thread(target=self._renew, daemon=True).start()
+
+    def check(self) -> None:
+        """Raise LockLost unless this writer still holds the lock."""
+        if self._note()[0] != self.token:
+            raise LockLost(f"{self.file} belongs to another writer")
 
-        fs, hpath = self._fs()
-        fs.mkdirs(hpath.getParent())
-        while True:
-            if self._create_exclusive(fs, hpath, str(self._now_ms() + self.lease_ms)):
+    def release(self) -> None:
+        """Remove the lock file, if it is this writer's."""
+        self.stopped.set()
+        if self._note()[0] == self.token:
+            self.fs.delete(self.file, False)
+
+    def _renew(self) -> None:
+        while not self.stopped.wait(self.lease / 3):
+            if self._note()[0] != self.token:
                 return
-            if self._expired(fs, hpath):
-                fs.delete(hpath, False)
-                continue
-            time.sleep(self.poll)
-
-    def _create_exclusive(self, fs, hpath, text: str) -> bool:
-        """Create the lock file only if absent, atomically; False if another writer has it."""
-        if fs.getScheme() == "file":
-            # The local file system's create checks and then creates; an exclusive open
-            # is a single atomic step.
+            self._write(self.fs.create(self.file, True))
+
+    def _text(self) -> str:
+        return f"{self.token} {time.time() + self.lease}"
+
+    def _write(self, out) -> None:
+        out.writeBytes(self._text())
+        out.close()
+
+    def _create(self) -> bool:
+        """Create the lock file in one atomic step; False if there is one."""
+        if self.fs.getScheme() == "file":
+            # The local file system's create first checks and then creates.
             try:
-                fd = os.open(hpath.toUri().getPath(), os.O_CREAT | os.O_EXCL | os.O_WRONLY)
+                with open(self.file.toUri().getPath(), "x") as out:
+                    out.write(self._text())
+                return True
             except FileExistsError:
                 return False
-            with os.fdopen(fd, "w") as out:
-                out.write(text)
-            return True
-        if fs.exists(hpath):
-            return False
         try:
-            out = fs.create(hpath, False)
-        except Exception as error:
-            if "FileAlreadyExists" in type(error).__name__ or "already exists" in str(error).lower():
+            self._write(self.fs.create(self.file, False))
+            return True
+        except Exception:
+            if self.fs.exists(self.file):
                 return False
             raise
-        out.writeBytes(text)
-        out.close()
-        return True
 
-    def _expired(self, fs, hpath) -> bool:
-        """True once the holder's lease has run out (by its note, or by the file's age)."""
-        try:
-            status = fs.getFileStatus(hpath)
-        except Exception:
-            return False
-        lease_end = status.getModificationTime() + self.lease_ms
+    def _note(self, path=None) -> tuple[str, float]:
+        """(token, end of the lease) in the lock file.
+
+        A file that is being written counts from its time of change; none has no holder.
+        """
+        path = path or self.file
         try:
-            stream = fs.open(hpath)
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
+            changed = self.fs.getFileStatus(path).getModificationTime() / 1000
+            stream = self.fs.open(path)
+            text = bytes(stream.readAllBytes()).decode().split()
             stream.close()
-            if text and text.strip().isdigit():
-                lease_end = int(text)
         except Exception:
-            pass
-        return lease_end < self._now_ms()
-
-    def release(self) -> None:
-        fs, hpath = self._fs()
-        fs.delete(hpath, False)
+            return "", time.time() + self.poll
+        return (text[0], float(text[1])) if len(text) == 2 else ("", changed + self.lease)
+
+    def _set_aside(self, holder: str) -> None:
+        """Move an expired lock away; a lock that another waiting writer has just taken goes back."""
+        aside = self.jvm.org.apache.hadoop.fs.Path(f"{self.file}.{self.token}")
+        if self.fs.rename(self.file, aside):
+            if self._note(aside)[0] != holder:
+                self.fs.rename(aside, self.file)
+            else:
+                self.fs.delete(aside, False)
 
     def __enter__(self) -> "TargetLock":
         self.acquire()

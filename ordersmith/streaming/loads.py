@@ -40,10 +40,13 @@ from ordersmith.sources.tables import Target, _path_exists
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
+# Files are read however much older they are than the newest one: feeds can arrive late or be restored.
+MAX_FILE_AGE = "36500d"
+
 
 def feed_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
     """A feed folder (``landed_on=...`` subfolders of Parquet files) read as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).parquet(source)
 
 
 # ---------------------------------------------------------------------------
@@ -250,7 +253,7 @@ def resolve_pending_items(spark: SparkSession, orders_target: Target, target: Ta
 def start_daily_metrics(spark: SparkSession, orders_appended: str, out_dir: str, checkpoint: str,
                         files_per_batch: int = 8, available_now: bool = True):
     """Keep per-day order count and revenue over new orders as they are appended."""
-    orders = spark.readStream.schema(ORDERS.schema).option("maxFilesPerTrigger", files_per_batch).parquet(orders_appended)
+    orders = spark.readStream.schema(ORDERS.schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).parquet(orders_appended)
     per_day = orders.groupBy(utc_day("order_ts").alias("date")).agg(
         F.count(F.lit(1)).alias("orders_count"), F.sum("total_amount").alias("total_revenue")
     )
