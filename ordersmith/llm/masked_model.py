@@ -52,6 +52,8 @@ def first_parameters() -> np.ndarray:
 
 def contexts(ids: np.ndarray) -> np.ndarray:
     """The SIDE ids before and after each place, EDGE beyond the text."""
+    if not len(ids):
+        return np.empty((0, 2 * SIDE), np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(np.pad(ids, SIDE, constant_values=EDGE), 2 * SIDE + 1)
     return np.delete(windows, SIDE, axis=1)
 

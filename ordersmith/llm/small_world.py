@@ -141,8 +141,11 @@ class SmallWorld:
     def near(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """(query, vector) for all pairs found with a cosine of ``least`` or more.
 
-        A query whose beam is full of such vectors is searched again with a beam twice as wide.
+        A graph of the top layer alone is compared in full.  A query whose beam is full of such vectors is searched again with a beam twice as wide.
         """
+        if len(self.members) == 1:
+            query, place = np.nonzero(queries @ self.vectors.T >= least)
+            return query, place
         found, open_ = [], np.arange(len(queries))
         while len(open_):
             beam = min(beam, len(self.vectors))

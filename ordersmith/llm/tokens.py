@@ -96,8 +96,9 @@ class TextEncoder:
 
     def _merged(self, word: str) -> bytes:
         """Ids of a word of Latin-1 letters, whose normal form is its lower case."""
+        word = word.lower()
         if not word.isascii():
-            word = "".join([BYTE_CHARACTERS[b] for b in word.lower().encode()])
+            word = "".join([BYTE_CHARACTERS[b] for b in word.encode()])
         return array("I", [x.id for x in self.merge(word)]).tobytes()
 
 
