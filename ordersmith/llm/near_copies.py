@@ -125,8 +125,8 @@ def _open_lists(lists: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The lists that still hold several components, without sets that can't be near copies of any other there."""
     found, in_list = connected_components(links).withColumnRenamed("node", "id"), Window.partitionBy("shingle")
     rows = lists.drop("component_id").join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    rows = rows.withColumn("least_n", F.greatest(F.min("n").over(in_list), "s"))
-    rows = rows.filter(100 * F.col("s") >= percent * (F.col("n") + F.col("least_n") - F.col("s")))
+    rows = rows.withColumn("least_n", F.greatest(F.min("n").over(in_list), "ahead"))
+    rows = rows.filter(100 * F.col("ahead") >= percent * (F.col("n") + F.col("least_n") - F.col("ahead")))
     several = F.min("component_id").over(in_list) != F.max("component_id").over(in_list)
     return staged(rows.withColumn("several", several).filter("several").select(*lists.columns), "open-lists")
 
@@ -140,7 +140,9 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
     shingle, every set is first compared with one: that whose shingles the most sets have,
     mostly the text the others were copied from.  This is repeated among the components
     that are left as long as it finds links.  What then still lies in several components is
-    compared pair by pair, where the counts leave a link possible.
+    compared pair by pair.  All sets list their shingles in one order, so the first that two
+    sets share has all others they share ahead of it; where too few are, they can't be near
+    copies, which leaves few pairs even within a large group.
     """
     rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     listed = rows.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).filter("df > 1")
@@ -149,8 +151,8 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
     listed = listed.withColumn("typical", F.sum(F.log2("df")).over(per_set) / F.col("n"))
     listed = listed.withColumn("at", F.row_number().over(per_set.orderBy("df", "shingle")))
     needed = F.ceil(F.col("n") * percent / F.lit(100)).cast("long")
-    listed = listed.filter(F.col("at") <= F.col("s") - needed + 1).withColumn("component_id", F.col("id"))
-    lists = staged(listed.select("shingle", "id", "n", "s", "typical", "component_id"), "lists")
+    listed = listed.withColumn("ahead", F.col("s") - F.col("at") + 1).filter(F.col("ahead") >= needed)
+    lists = staged(listed.select("shingle", "id", "n", "s", "ahead", "typical", F.col("id").alias("component_id")), "lists")
     kept = staged(sets.join(lists.select("id").distinct(), "id"), "candidate-sets")
 
     links = new = _star_links(lists, kept, percent)
@@ -158,8 +160,9 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
         lists = _open_lists(lists, links, percent)
         new = _star_links(lists, kept, percent)
         links = links.union(new)
-    other = lists.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "s", "component_id")])
-    rest = lists.join(other, "shingle").filter("component_id < component_id_b").filter(_possible("n", "s", "n_b", "s_b", percent))
+    other = lists.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "ahead", "component_id")])
+    rest = lists.join(other, "shingle").filter("component_id < component_id_b")
+    rest = rest.filter(_possible("n", "ahead", "n_b", "ahead_b", percent))
     rest = rest.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
     return links.union(_verified(rest, kept, percent))
 
