@@ -2,31 +2,30 @@
 
 * :func:`start_customer_dedup` keeps the winning customers row per email as streaming
   state (an aggregation of ``max(struct(...))``, the same winner rule as the batch
-  cleaning).  Each micro-batch's changed winners are written to their own folder, so a
-  replayed batch overwrites identical rows; the current table is the maximum per email
-  over those folders.
-* :func:`start_order_load` and :func:`start_item_load` load insert-only targets.  Rows
-  whose parent has not arrived yet wait in a pending table (one snapshot per
-  micro-batch); each batch writes the accepted rows whose parent is now known and whose
-  key is not yet stored.  Appends are keyed by an anti join against the target, so a
-  replay after a crash writes nothing twice.
-* :func:`start_daily_metrics` keeps daily order counts and revenue as streaming state
-  over the orders target's appended files.  There is no watermark: a late order still
-  counts in its own day, and the state is one row per day.
-
-Every query has its own checkpoint folder below the session's checkpoint root and can
-be restarted from it.
+  cleaning).
+* :func:`start_order_load` and :func:`start_item_load` add new orders and lines to tables
+  whose stored rows never change.  Rows whose parent has not arrived yet wait for it.
+  Every accepted row is kept with its landing day, and :func:`loaded_orders` and
+  :func:`loaded_items` pick the earliest of each key, so the tables don't depend on the
+  order in which files arrive.
+* :func:`start_daily_metrics` follows the accepted orders and keeps each day's number of
+  orders and revenue.  There is no watermark: a late order still counts in its own day.
+
+Each micro-batch writes only folders named after it.  One that is repeated after a crash
+replaces its own rows, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from ordersmith.functions import is_valid_email, normalize_email, utc_day
+from ordersmith.functions import is_valid_email, normalize_email, rounded_mean, utc_day
 from ordersmith.operators.dedup import keep_best
-from ordersmith.operators.joins import parent_keys
 from ordersmith.plans.cleaning import (
     customer_survivor_order,
     customer_values,
@@ -35,8 +34,7 @@ from ordersmith.plans.cleaning import (
     order_acceptable,
     order_values,
 )
-from ordersmith.schema import CUSTOMER_ROWS, ORDER_ITEM_ROWS, ORDER_ROWS, ORDER_ITEMS, ORDERS
-from ordersmith.sources.tables import Target, _path_exists
+from ordersmith.schema import CUSTOMER_ROWS, ORDER_ITEM_ROWS, ORDER_ROWS, ORDER_ITEMS, ORDERS, TableSpec
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -102,177 +100,186 @@ def current_customers(spark: SparkSession, out_dir: str) -> DataFrame:
 # Insert-only loads that hold children until their parent arrives
 
 
-def _batch_dirs(spark: SparkSession, root: str) -> list[int]:
-    if not _path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and _path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+def _batches(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """What micro-batches (those with a number under ``before``) have written to ``folder``."""
+    if before == 0:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(_with_batch(schema)).parquet(folder)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
-def _previous_snapshot(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    earlier = [b for b in _batch_dirs(spark, root) if b < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/batch={earlier[-1]}")
-
-
-def _resolve(spark: SparkSession, candidates: DataFrame, known_parents: DataFrame, spec, target: Target,
-             tie_break: list[F.Column], batch_id: int, state_dir: str) -> None:
-    """Write the best accepted row per new key whose parent is known; keep the rest pending."""
-    key = list(spec.key)
-    fk = spec.parent_key
-    stored = target.read(spark).select(*key).distinct()
-    open_rows = candidates.join(stored, key, "left_anti")
-    parents = parent_keys(known_parents, fk)
-    ready = open_rows.join(parents, fk, "left_semi")
-    best = keep_best(ready, key, [F.struct(*tie_break)], payload=[c for c in candidates.columns if c not in key],
-                     least=True)
-    target.append(best.select(*spec.columns))
-    still_waiting = open_rows.join(parents, fk, "left_anti")
-    still_waiting.write.mode("overwrite").parquet(f"{state_dir}/pending/batch={batch_id}")
-
-
-def _order_candidates(rows: DataFrame) -> DataFrame:
-    typed = order_values(rows)
-    return typed.where(order_acceptable()).select(
-        "order_id", "customer_id", F.col("ts_utc").alias("order_ts"), "status",
-        F.col("amount").alias("total_amount"), "currency", "landed_on",
-        F.col("order_ts").alias("ts_text"), F.col("total_amount").alias("amount_text"),
-    )
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+
+def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's rows to its own folder and read them back."""
+    path = f"{folder}/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _place(fresh: DataFrame, arrived: DataFrame, stored: DataFrame, stored_parents: DataFrame, spec: TableSpec,
+           out_dir: str, batch_id: int) -> None:
+    """Accept rows with a known parent, and earlier ones whose parent is new; let the others wait.
+
+    ``arrived`` holds the parent keys of this micro-batch.  Stored keys and known parents
+    are narrowed to those at hand first, so a small micro-batch never shuffles them.  Rows
+    without a parent key can never be accepted and don't wait.
+    """
+    spark, key, parent = fresh.sparkSession, list(spec.key), spec.parent_key
+    columns, parents = fresh.columns, T.StructType([spec.schema[spec.parent_key]])
+    fresh = fresh.where(F.col(parent).isNotNull())
+    taken = stored.select(*key).join(fresh.select(*key).distinct(), key, "left_semi")
+    fresh = fresh.join(taken, key, "left_anti")
+
+    now = _write_batch(arrived.select(parent).where(F.col(parent).isNotNull()).distinct(), f"{out_dir}/parents", batch_id)
+    before = stored_parents.select(parent).unionByName(_batches(spark, f"{out_dir}/parents", parents, batch_id))
+    before = before.join(fresh.select(parent).unionByName(now).distinct(), parent, "left_semi").distinct()
+    known = before.unionByName(now)
+    waiting = _batches(spark, f"{out_dir}/waiting", fresh.select(*columns).schema, batch_id)
+    released = waiting.join(now.join(before, parent, "left_anti"), parent, "left_semi")
+    accepted = fresh.join(known, parent, "left_semi").unionByName(released)
+    _write_batch(fresh.join(known, parent, "left_anti").select(*columns), f"{out_dir}/waiting", batch_id)
+    _write_batch(accepted.select(*columns), f"{out_dir}/accepted", batch_id)
 
 
-_ORDER_CANDIDATE = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("order_ts", T.TimestampType()), T.StructField("status", T.StringType()),
-    T.StructField("total_amount", T.DecimalType(12, 2)), T.StructField("currency", T.StringType()),
+def _earliest(accepted: DataFrame, spec: TableSpec, ties: tuple[str, ...]) -> DataFrame:
+    """One row per key: the earliest landing day, then the smallest texts by code point."""
+    return keep_best(accepted, spec.key, ["landed_on", *ties], [c for c in spec.columns if c not in spec.key], least=True)
+
+
+def _start(rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run ``process`` on each micro-batch, which is read and parsed once."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        process(batch, batch_id)
+        batch.unpersist()
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(once)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+ORDER_TIES = ("status", "amount_text", "ts_text", "currency")
+ACCEPTED_ORDER = T.StructType([
+    *ORDERS.schema.fields,
     T.StructField("landed_on", T.DateType()), T.StructField("ts_text", T.StringType()),
     T.StructField("amount_text", T.StringType()),
 ])
 
 
-def _earliest_first(*cols: str) -> list[F.Column]:
-    """Tie order for ``min``: earliest landing day, then the smallest texts by code point."""
-    return [F.col("landed_on"), *[F.col(c) for c in cols]]
-
-
-def start_order_load(spark: SparkSession, orders_source: str, customers_source: str, stored_customers: DataFrame,
-                     target: Target, state_dir: str, checkpoint: str, files_per_batch: int = 8,
-                     available_now: bool = True):
-    """Load the orders feed stream into ``target``; an order waits for its customer.
+def start_order_load(spark: SparkSession, orders_source: str, customers_source: str, stored_orders: DataFrame,
+                     stored_customers: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int = 8,
+                     available_now: bool = True) -> StreamingQuery:
+    """Load the orders feed; an order waits for its customer.
 
     A customer counts once any customers-feed row with a valid email names its id, or
     when it is stored.  Both feeds are read as one stream, so each micro-batch sees the
     customers and orders that landed together.
     """
-    target.ensure(spark)
-    customers = feed_stream(spark, customers_source, CUSTOMER_ROWS, files_per_batch).select(
-        F.lit("customer").alias("kind"), F.col("customer_id"), F.col("email"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ORDER_ROWS.fields if f.name not in ("customer_id", "landed_on")],
-        "landed_on",
-    )
-    orders = feed_stream(spark, orders_source, ORDER_ROWS, files_per_batch).select(
-        F.lit("order").alias("kind"), "customer_id", F.lit(None).cast("string").alias("email"),
-        *[F.col(f.name) for f in ORDER_ROWS.fields if f.name not in ("customer_id", "landed_on")],
-        "landed_on",
+    customers = feed_stream(spark, customers_source, CUSTOMER_ROWS, files_per_batch)
+    orders = feed_stream(spark, orders_source, ORDER_ROWS, files_per_batch)
+    arrived = customers.where(is_valid_email(normalize_email("email"))).select("customer_id", F.lit(True).alias("is_parent"))
+    typed = order_values(orders).where(order_acceptable()).select(
+        "order_id", "customer_id", F.col("ts_utc").alias("order_ts"), "status", F.col("amount").alias("total_amount"),
+        "currency", "landed_on", F.col("order_ts").alias("ts_text"), F.col("total_amount").alias("amount_text"),
     )
-    both = customers.unionByName(orders)
-    store_ids = stored_customers.select(F.col("customer_id").cast("long"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where(F.col("kind") == "customer").where(is_valid_email(normalize_email("email")))
-        arrived.select("customer_id").write.mode("overwrite").parquet(f"{state_dir}/customers/batch={batch_id}")
-        known = store_ids
-        if _batch_dirs(spark, f"{state_dir}/customers"):
-            known = known.unionByName(spark.read.parquet(f"{state_dir}/customers").select("customer_id"))
-        fresh = _order_candidates(batch.where(F.col("kind") == "order").select(*ORDER_ROWS.names))
-        waiting = _previous_snapshot(spark, f"{state_dir}/pending", batch_id, _ORDER_CANDIDATE)
-        tie = _earliest_first("status", "amount_text", "ts_text", "currency")
-        _resolve(spark, waiting.unionByName(fresh), known, ORDERS, target, tie, batch_id, state_dir)
-
-    writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+        fresh = batch.where("is_parent is null").select(*ACCEPTED_ORDER.names)
+        _place(fresh, batch.where("is_parent"), stored_orders, stored_customers, ORDERS, out_dir, batch_id)
 
+    return _start(typed.unionByName(arrived, allowMissingColumns=True), process, checkpoint, available_now)
 
-_ITEM_CANDIDATE = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("sku", T.StringType()), T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", T.DecimalType(12, 2)), T.StructField("category", T.StringType()),
+
+def loaded_orders(spark: SparkSession, stored_orders: DataFrame, out_dir: str) -> DataFrame:
+    """The orders table as the stream has built it so far: stored rows and one per new order."""
+    accepted = _batches(spark, f"{out_dir}/accepted", ACCEPTED_ORDER)
+    return stored_orders.select(*ORDERS.columns).unionByName(_earliest(accepted, ORDERS, ORDER_TIES).select(*ORDERS.columns))
+
+
+def accepted_order_stream(spark: SparkSession, orders_dir: str, files_per_batch: int = 64) -> DataFrame:
+    """The orders that :func:`start_order_load` accepts, as a stream.
+
+    A repeated micro-batch replaces its files; its orders are then read again.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": MAX_FILE_AGE, "ignoreMissingFiles": True}
+    return spark.readStream.schema(_with_batch(ACCEPTED_ORDER)).options(**options).parquet(f"{orders_dir}/accepted")
+
+
+ITEM_TIES = ("sku", "quantity_text", "price_text", "category")
+ACCEPTED_ITEM = T.StructType([
+    *ORDER_ITEMS.schema.fields,
     T.StructField("landed_on", T.DateType()), T.StructField("quantity_text", T.StringType()),
     T.StructField("price_text", T.StringType()),
 ])
 
 
-def start_item_load(spark: SparkSession, items_source: str, orders_target: Target, target: Target, state_dir: str,
-                    checkpoint: str, files_per_batch: int = 8, available_now: bool = True):
-    """Load the order-lines feed stream into ``target``; a line waits for its order.
+def start_item_load(spark: SparkSession, items_source: str, orders_dir: str, stored_items: DataFrame,
+                    stored_orders: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int = 8,
+                    available_now: bool = True) -> StreamingQuery:
+    """Load the order-lines feed; a line waits for its order.
 
-    Valid parents are the orders target's current rows, read afresh every micro-batch.
+    An order counts when it is stored or once the order load, which writes to
+    ``orders_dir``, has accepted it.  Both are read as one stream, so an order that comes
+    later than its lines releases them.
     """
-    target.ensure(spark)
-    lines = feed_stream(spark, items_source, ORDER_ITEM_ROWS, files_per_batch)
+    arrived = accepted_order_stream(spark, orders_dir).select("order_id", F.lit(True).alias("is_parent"))
+    typed = item_values(feed_stream(spark, items_source, ORDER_ITEM_ROWS, files_per_batch)).where(item_acceptable()).select(
+        "order_id", "line_no", "sku", F.col("qty").alias("quantity"), F.col("price").alias("unit_price"), "category",
+        "landed_on", F.col("quantity").alias("quantity_text"), F.col("unit_price").alias("price_text"),
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        typed = item_values(batch)
-        fresh = typed.where(item_acceptable()).select(
-            "order_id", "line_no", "sku", F.col("qty").alias("quantity"), F.col("price").alias("unit_price"),
-            "category", "landed_on", F.col("quantity").alias("quantity_text"), F.col("unit_price").alias("price_text"),
-        )
-        waiting = _previous_snapshot(spark, f"{state_dir}/pending", batch_id, _ITEM_CANDIDATE)
-        tie = _earliest_first("sku", "quantity_text", "price_text", "category")
-        parents = orders_target.read(spark).select("order_id")
-        _resolve(spark, waiting.unionByName(fresh), parents, ORDER_ITEMS, target, tie, batch_id, state_dir)
+        fresh = batch.where("is_parent is null").select(*ACCEPTED_ITEM.names)
+        _place(fresh, batch.where("is_parent"), stored_items, stored_orders, ORDER_ITEMS, out_dir, batch_id)
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(typed.unionByName(arrived, allowMissingColumns=True), process, checkpoint, available_now)
 
 
-def resolve_pending_items(spark: SparkSession, orders_target: Target, target: Target, state_dir: str) -> None:
-    """Place lines still waiting once their orders have arrived (after the order stream)."""
-    last = _batch_dirs(spark, f"{state_dir}/pending")
-    if not last:
-        return
-    waiting = spark.read.schema(_ITEM_CANDIDATE).parquet(f"{state_dir}/pending/batch={last[-1]}")
-    tie = _earliest_first("sku", "quantity_text", "price_text", "category")
-    parents = orders_target.read(spark).select("order_id")
-    _resolve(spark, waiting, parents, ORDER_ITEMS, target, tie, last[-1] + 1, state_dir)
+def loaded_items(spark: SparkSession, stored_items: DataFrame, out_dir: str) -> DataFrame:
+    """The order lines as the stream has built them so far: stored rows and one per new line."""
+    accepted = _batches(spark, f"{out_dir}/accepted", ACCEPTED_ITEM)
+    new = _earliest(accepted, ORDER_ITEMS, ITEM_TIES)
+    return stored_items.select(*ORDER_ITEMS.columns).unionByName(new.select(*ORDER_ITEMS.columns))
 
 
 # ---------------------------------------------------------------------------
-# Daily metrics over the orders the stream writes
+# Daily metrics over the orders the stream accepts
 
+DAY_CHANGE = T.StructType([
+    T.StructField("date", T.DateType()), T.StructField("orders", T.LongType()), T.StructField("revenue", T.DecimalType(22, 2)),
+])
 
-def start_daily_metrics(spark: SparkSession, orders_appended: str, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 8, available_now: bool = True):
-    """Keep per-day order count and revenue over new orders as they are appended."""
-    orders = spark.readStream.schema(ORDERS.schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).parquet(orders_appended)
-    per_day = orders.groupBy(utc_day("order_ts").alias("date")).agg(
-        F.count(F.lit(1)).alias("orders_count"), F.sum("total_amount").alias("total_revenue")
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/daily")
+def start_daily_metrics(spark: SparkSession, orders_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 8,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep per-day order count and revenue over new orders as they are accepted.
 
-    writer = per_day.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    A micro-batch can bring an earlier row of an order that counts already.  So each one
+    writes by how much its orders change the days: what they count for now, less what they
+    counted for before.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = _write_batch(batch.select(*ACCEPTED_ORDER.names), f"{out_dir}/orders", batch_id)
+        seen = _batches(spark, f"{out_dir}/orders", ACCEPTED_ORDER, batch_id)
+        seen = seen.join(fresh.select("order_id").distinct(), "order_id", "left_semi")
+        after = _earliest(seen.unionByName(fresh), ORDERS, ORDER_TIES).select("*", F.lit(1).alias("sign"))
+        before = _earliest(seen, ORDERS, ORDER_TIES).select("*", F.lit(-1).alias("sign"))
+        change = after.unionByName(before).groupBy(utc_day("order_ts").alias("date")).agg(
+            F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("total_amount")).cast("decimal(22,2)").alias("revenue")
+        )
+        _write_batch(change, f"{out_dir}/changes", batch_id)
+
+    return _start(accepted_order_stream(spark, orders_dir, files_per_batch), process, checkpoint, available_now)
 
 
 def daily_metrics_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    from ordersmith.functions import rounded_mean
-
-    daily = spark.read.parquet(f"{out_dir}/daily")
-    return daily.select(
-        "date",
-        F.col("orders_count").cast("long"),
-        F.col("total_revenue").cast("decimal(22,2)"),
-        rounded_mean("total_revenue", "orders_count").alias("average_order_value"),
-    ).orderBy("date")
+    """One row per UTC day with new orders, as the stream has counted them so far."""
+    daily = _batches(spark, f"{out_dir}/changes", DAY_CHANGE).groupBy("date").agg(
+        F.sum("orders").alias("orders_count"), F.sum("revenue").cast("decimal(22,2)").alias("total_revenue")
+    )
+    average = rounded_mean("total_revenue", "orders_count").alias("average_order_value")
+    return daily.where("orders_count > 0").select("date", "orders_count", "total_revenue", average).orderBy("date")
