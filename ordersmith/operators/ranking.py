@@ -6,9 +6,8 @@ task.  Two distributed forms replace it:
 * :func:`top_k_ranked` cuts first (a distributed ``TakeOrderedAndProject``) and ranks
   only the ``k`` survivors.  The ranks are exact, because every row that outranks a
   top-k row is itself in the top k.
-* :func:`rank_desc` cuts the measure into value ranges at fixed quantile bounds, ranks
-  inside each range, and adds the row count of all higher ranges.  Equal values always
-  share a range, so ties never straddle a boundary.
+* :func:`rank_desc` ranks the distinct values of the measure, in value ranges, and joins
+  the ranks back.  However many rows share a value, it is ranked once.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersmith.session import new_work_dir
+
 
 def top_k_ranked(df: DataFrame, measure: str, k: int, tie_break: Sequence[str], rank_name: str) -> DataFrame:
     """The ``k`` rows with the highest ``measure`` and their rank among all rows.
@@ -34,29 +35,27 @@ def top_k_ranked(df: DataFrame, measure: str, k: int, tie_break: Sequence[str],
 def rank_desc(df: DataFrame, measure: str, rank_name: str, buckets: int | None = None) -> DataFrame:
     """Add ``rank_name``: 1 plus the number of rows with a strictly higher ``measure``.
 
-    The measure must not be null.  Rows are cut into value ranges by approximate
-    quantiles of the measure (a handful of bounds, computed once).  A range's rank
-    offset is the row count of all higher ranges (one small row per range, broadcast);
-    inside a range, an ordinary window ranks its rows.  Equal values always fall in the
-    same range, so the ranks are exact whatever the quantiles are.
+    The measure must not be null.  ``df`` is computed once, into the shared work folder.
+    Its distinct values are cut into ranges at approximate quantiles.  A value's rank is 1
+    plus the rows of higher values in its range and those of all higher ranges, which is
+    exact whatever the quantiles are.
     """
     spark = df.sparkSession
+    path = new_work_dir(spark, "ranking")
+    df.write.parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / n for i in range(1, n)]
-    as_double = df.select(F.col(measure).cast("double").alias("_m"))
-    bounds = sorted(set(as_double.approxQuantile("_m", probs, 0.001)), reverse=True) if n > 1 else []
-    value = F.col(measure).cast("double")
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b > value))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_rows").over(Window.orderBy("_bucket")) - F.col("_rows")).alias("_offset"),
-    )
-    local = tagged.withColumn(rank_name, F.rank().over(Window.partitionBy("_bucket").orderBy(F.col(measure).desc())))
-    # One row per value range: a proven size bound, so broadcasting it is safe.
-    ranked = local.join(F.broadcast(offsets), "_bucket")
-    return ranked.withColumn(rank_name, (F.col(rank_name) + F.col("_offset")).cast("int")).drop("_bucket", "_offset")
+    values = rows.groupBy(measure).agg(F.count("*").alias("_rows")).withColumn("_value", F.col(measure).cast("double"))
+    bounds = sorted(set(values.approxQuantile("_value", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
+    above = F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b > F.col("_value"))
+    values = values.withColumn("_range", F.size(above) if bounds else F.lit(0))
+
+    # One row per value range: a proven size bound, so one task can add them up and every task can have them.
+    totals = values.groupBy("_range").agg(F.sum("_rows").alias("_total"))
+    higher = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(higher), F.lit(0)).alias("_offset"))
+    higher = Window.partitionBy("_range").orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum("_rows").over(higher), F.lit(0))
+    ranks = values.withColumn("_within", within).join(F.broadcast(offsets), "_range")
+    ranks = ranks.select(measure, (F.col("_within") + F.col("_offset") + 1).cast("int").alias(rank_name))
+    return rows.join(ranks, measure)

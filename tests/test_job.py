@@ -1,5 +1,6 @@
 """The whole job's building blocks: views, after-load reports, resume, day-by-day loading."""
 
+import pytest
 from oracle import assert_same
 
 from ordersmith.plans import job, loading
@@ -68,3 +69,29 @@ def test_load_by_landing_day_resumes(spark, sf001):
         assert target.read(spark).count() == read_table(spark, sf001, store).count() + written[feed]
     key = ["order_id", "line_no"]
     assert targets.order_items.read(spark).groupBy(*key).count().where("count > 1").count() == 0
+
+
+def test_day_stopped_between_its_loads_counts_every_try(spark, sf001, monkeypatch):
+    work = new_work_dir(spark, "by-day-stopped")
+    feeds = job.feeds_from_tables(spark, sf001)
+    days = sorted(r[0] for r in feeds["customer_rows"].select("landed_on").distinct().collect())[:2]
+    feeds = {t: f.where(f.landed_on.isin(*days)) for t, f in feeds.items()}
+
+    def run(name):
+        targets = Targets.at(f"{work}/{name}/targets", snapshots_folder=sf001)
+        return sorted(map(tuple, job.load_by_landing_day(spark, feeds, targets, f"{work}/{name}/run").collect()))
+
+    load_table = loading.load_table
+
+    def stops_at_orders(spark, batch, spec, *args, **kwargs):
+        if spec.name == "orders":
+            raise RuntimeError("stopped")
+        return load_table(spark, batch, spec, *args, **kwargs)
+
+    monkeypatch.setattr(loading, "load_table", stops_at_orders)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run("stopped")
+    monkeypatch.undo()
+    unbroken = run("unbroken")
+    assert run("stopped") == unbroken
+    assert sum(r[4] for r in unbroken if r[1] == "customer_rows") > 0
