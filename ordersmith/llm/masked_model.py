@@ -1,13 +1,15 @@
 """Masked pseudo-likelihood of documents under a small network trained on the whole corpus.
 
-The network predicts each word from the words on both its sides.  A document's score is the
-sum of the log-probabilities of all its words.
+Texts are read as subwords, so that rare words are spelled in pieces and none is unknown.
+The network predicts each subword from those on both its sides.  A document's score is the
+sum of the log-probabilities of all its subwords.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from functools import partial
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,165 +17,217 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.staging import staged
-from ordersmith.llm.text import lower_cased
+from ordersmith.llm.text import WORD_PATTERN
+from ordersmith.llm.tokens import default_vocabulary, encoded_documents
 from ordersmith.sources.tables import table_path
 
-# A word's id is 32 * group + member: the network predicts the group, then the member.
-GROUPS = MEMBERS = 32
-EDGE, RARE = 0, 1
+EDGE = 0
 SIDE = 2
 WIDTH, HIDDEN = 12, 32
-# One in so many places of each document trains the network; a place counts in one round.
-TRAINED_PLACES = 8
+# Each place of a text trains the network in one of the rounds.
 ROUNDS = 3
 RATE = 0.05
 BATCH = 1024
+# Subwords whose contexts are laid out together.
+PLACES_TOGETHER = 1_000_000
 
-SHAPES = {
-    "embedding": (GROUPS * MEMBERS, WIDTH), "hidden": (2 * SIDE * WIDTH, HIDDEN), "hidden_bias": (HIDDEN,), "group": (HIDDEN, GROUPS),
-    "group_bias": (GROUPS,), "member": (HIDDEN, MEMBERS), "member_bias": (GROUPS, MEMBERS),
-}
-ENDS = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])
 
+def group_size(n_ids: int) -> int:
+    """Number of groups, and of members in each: id = size * group + member.
 
-def unpacked(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Views of one flat array of parameters."""
-    return {k: v.reshape(s) for (k, s), v in zip(SHAPES.items(), np.split(values, ENDS[:-1]))}
+    The network predicts the group, then the member.
+    """
+    return ceil(sqrt(n_ids))
+
+
+def shapes(size: int) -> dict[str, tuple[int, ...]]:
+    return {
+        "embedding": (size * size, WIDTH), "hidden": (2 * SIDE * WIDTH, HIDDEN), "hidden_bias": (HIDDEN,), "group": (HIDDEN, size),
+        "group_bias": (size,), "member": (HIDDEN, size), "member_bias": (size, size),
+    }
 
 
-def first_parameters() -> np.ndarray:
-    rng = np.random.default_rng(0)
-    values = np.zeros(ENDS[-1], np.float32)
-    for k, x in unpacked(values).items():
+def unpacked(values: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """Views of one flat array of parameters."""
+    found, start = {}, 0
+    for k, shape in shapes(size).items():
+        end = start + int(np.prod(shape))
+        found[k], start = values[start:end].reshape(shape), end
+    return found
+
+
+def first_parameters(counts: np.ndarray) -> np.ndarray:
+    """Random weights, and biases that predict each id as often as ``counts`` has it."""
+    rng, size = np.random.default_rng(0), group_size(len(counts))
+    values = np.zeros(sum(int(np.prod(s)) for s in shapes(size).values()), np.float32)
+    p = unpacked(values, size)
+    for k, x in p.items():
         if "bias" not in k:
-            x[:] = rng.normal(0, 0.3 if k == "embedding" else 1 / np.sqrt(SHAPES[k][0]), SHAPES[k])
+            x[:] = rng.normal(0, 0.3 if k == "embedding" else 1 / np.sqrt(x.shape[0]), x.shape)
+    seen = np.pad(counts, (0, size * size - len(counts))).reshape(size, size) + 0.1
+    p["group_bias"][:], p["member_bias"][:] = np.log(seen.sum(axis=1) / seen.sum()), np.log(seen / seen.sum(axis=1, keepdims=True))
     return values
 
 
 def contexts(ids: np.ndarray) -> np.ndarray:
     """The SIDE ids before and after each place, EDGE beyond the text."""
-    if not len(ids):
-        return np.empty((0, 2 * SIDE), np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(ids, SIDE, constant_values=EDGE), 2 * SIDE + 1)
-    return np.delete(windows, SIDE, axis=1)
+    padded = np.pad(ids, SIDE, constant_values=EDGE)
+    return np.stack([padded[k : k + len(ids)] for k in range(2 * SIDE + 1) if k != SIDE], axis=1)
+
 
+def _softmax(x: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Probabilities of each row of ``x + bias``; overwrites ``x``."""
+    x += bias
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+
+def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``total`` that ``at`` names."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    total[at[starts]] += np.add.reduceat(rows[order], starts, axis=0)
 
 
 def predicted(p: dict[str, np.ndarray], around: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """(input, hidden, probabilities of groups, of members in the word's own group) for each row of contexts."""
     x = p["embedding"][around].reshape(len(around), -1)
     hidden = np.tanh(x @ p["hidden"] + p["hidden_bias"])
-    group = _softmax(hidden @ p["group"] + p["group_bias"])
-    return x, hidden, group, _softmax(hidden @ p["member"] + p["member_bias"][ids // MEMBERS])
-
-
-def log_likelihood(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Log-probability of each id of a text, given those around it."""
-    p, found, around = unpacked(values), [], contexts(ids)
-    for k in range(0, len(ids), 8 * BATCH):
-        own = ids[k : k + 8 * BATCH]
-        _, _, group, member = predicted(p, around[k : k + 8 * BATCH], own)
+    group = _softmax(hidden @ p["group"], p["group_bias"])
+    return x, hidden, group, _softmax(hidden @ p["member"], p["member_bias"][ids // len(p["member_bias"])])
+
+
+def log_likelihoods(values: np.ndarray, size: int, texts: list[np.ndarray]) -> np.ndarray:
+    """For each text, the sum of the log-probabilities of its ids, given those around them."""
+    p, ends = unpacked(values, size), np.cumsum([0, *map(len, texts)])
+    if not ends[-1]:
+        return np.zeros(len(texts))
+    ids, around, found = np.concatenate(texts), np.concatenate([contexts(x) for x in texts]), []
+    for k in range(0, len(ids), BATCH):
+        own = ids[k : k + BATCH].astype(np.int64)
+        _, _, group, member = predicted(p, around[k : k + BATCH], own)
         at = np.arange(len(own))
-        found.append(np.log(group[at, own // MEMBERS]) + np.log(member[at, own % MEMBERS]))
-    return np.concatenate([*found, np.empty(0, np.float32)])
+        found.append(np.log(group[at, own // size]) + np.log(member[at, own % size]))
+    sums = np.concatenate([[0.0], np.cumsum(np.concatenate(found), dtype=np.float64)])
+    return sums[ends[1:]] - sums[ends[:-1]]
 
 
-def train(values: np.ndarray, around: np.ndarray, ids: np.ndarray, squares: np.ndarray) -> None:
+def train(values: np.ndarray, size: int, around: np.ndarray, ids: np.ndarray, squares: np.ndarray) -> None:
     """One Adagrad step on a batch; changes ``values`` and the sums of squared slopes."""
-    p, slopes = unpacked(values), np.zeros_like(values)
-    g, at = unpacked(slopes), np.arange(len(ids))
+    p, slopes = unpacked(values, size), np.zeros_like(values)
+    g, at = unpacked(slopes, size), np.arange(len(ids))
     x, hidden, group, member = predicted(p, around, ids)
-    group[at, ids // MEMBERS] -= 1
-    member[at, ids % MEMBERS] -= 1
+    group[at, ids // size] -= 1
+    member[at, ids % size] -= 1
     group /= len(ids)
     member /= len(ids)
     g["group"][:], g["group_bias"][:], g["member"][:] = hidden.T @ group, group.sum(0), hidden.T @ member
-    np.add.at(g["member_bias"], ids // MEMBERS, member)
+    _add_rows(g["member_bias"], ids // size, member)
     back = (group @ p["group"].T + member @ p["member"].T) * (1 - hidden**2)
     g["hidden"][:], g["hidden_bias"][:] = x.T @ back, back.sum(0)
-    np.add.at(g["embedding"], around.ravel(), (back @ p["hidden"].T).reshape(-1, WIDTH))
+    _add_rows(g["embedding"], around.ravel(), (back @ p["hidden"].T).reshape(-1, WIDTH))
     squares += slopes**2
     values -= RATE * slopes / np.sqrt(squares + 1e-8)
 
 
-def word_ids(docs: DataFrame) -> DataFrame:
-    """(doc_id, ids): each text as ids of its lower-cased words, two bytes each.
+def subword_ids(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, n_words, ids) of each text, and how often each id occurs.
 
-    The most frequent words of all texts have an id of their own, the others share one.
+    ``ids`` has two bytes for each subword.  Every subword that the texts have gets an id of
+    its own, the most frequent ones first after EDGE.
     """
+    path = default_vocabulary()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Counter()
-            for text in batch[0].to_pylist():
-                words.update(lower_cased(text).split())
-            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], ["word", "n"])
+            ids = [np.frombuffer(x, "<u4")[:-1].astype("<u2").tobytes() for _, x in encoded_documents(batch[0], batch[2], path)]
+            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(ids, pa.binary())], ["doc_id", "n_words", "ids"])
 
-    counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(GROUPS * MEMBERS - 2).collect()
-    known = {bytes(r["word"]): k for k, r in enumerate(frequent, 2)}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2**16, np.int64)
+        for batch in batches:
+            for raw in batch[0].to_pylist():
+                total += np.bincount(np.frombuffer(raw, "<u2"), minlength=2**16)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["subword", "n"])
+
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("n_words")
+    rows = docs.select(F.col("doc_id").cast("long"), n_words, F.col("text").cast("string"))
+    texts = staged(rows.mapInArrow(encode, "doc_id long, n_words long, ids binary"), "subwords")
+    counts = texts.select("ids").mapInArrow(count, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n"))
+    counts = counts.orderBy(F.desc("n"), "subword").toPandas()
+    numbers = np.zeros(2**16, "<u2")
+    numbers[counts["subword"].to_numpy(np.int64)] = np.arange(1, len(counts) + 1)
 
     @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        return pa.array([np.array([known.get(w, RARE) for w in lower_cased(x).split()], "<u2").tobytes() for x in texts.to_pylist()], pa.binary())
-
-    return staged(docs.select("doc_id", ids("text").alias("ids")), "word-ids")
-
-
-def fit_model(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Parameters trained on every text of ``word_ids``.
+    def numbered(ids: pa.Array) -> pa.Array:
+        return pa.array([numbers[np.frombuffer(x, "<u2")].tobytes() for x in ids.to_pylist()], pa.binary())
+
+    return texts.withColumn("ids", numbered("ids")), np.array([0, *counts["n"]], np.float64)
+
+
+def id_lists(ids: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The texts of a batch as arrays of ids, in lists of about PLACES_TOGETHER ids."""
+    found, places = [], 0
+    for raw in ids:
+        found.append(np.frombuffer(raw.as_buffer(), "<u2"))
+        places += len(found[-1])
+        if places >= PLACES_TOGETHER:
+            yield found
+            found, places = [], 0
+    if found:
+        yield found
+
+
+def learned(batches: Iterator[pa.RecordBatch], start: np.ndarray, size: int, turn: int, rounds: int) -> Iterator[pa.RecordBatch]:
+    """Parameters after one round over the texts of a task, times its number of places, and that number."""
+    own, squares, seen = start.copy(), np.full(len(start), 1e-4, np.float32), 0
+    for found in (x for batch in batches for x in id_lists(batch[0])):
+        around = np.concatenate([contexts(ids)[turn::rounds] for ids in found])
+        words = np.concatenate([ids[turn::rounds] for ids in found])
+        order = np.random.default_rng(turn).permutation(len(words))
+        for k in range(0, len(words), BATCH):
+            at = order[k : k + BATCH]
+            train(own, size, around[at], words[at].astype(np.int64), squares)
+        seen += len(words)
+    if seen:
+        columns = [pa.array(np.arange(len(own))), pa.array(own.astype(np.float64) * seen), pa.array(np.full(len(own), float(seen)))]
+        yield pa.RecordBatch.from_arrays(columns, ["k", "value", "weight"])
+
+
+def fit_model(texts: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Parameters trained on every place of every text of ``subword_ids``.
 
     In each round all tasks start from the same parameters and train on their own texts;
     the mean of what they arrive at, weighted by their number of places, starts the next.
     """
-    values = first_parameters()
+    values, size = first_parameters(counts), group_size(len(counts))
     for turn in range(rounds):
-
-        def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = values, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = start.copy(), np.full(len(start), 1e-4, np.float32), 0
-            for batch in batches:
-                around, words = [], []
-                for k, raw in enumerate(batch[0].to_pylist()):
-                    ids = np.frombuffer(raw, "<u2").astype(np.int64)
-                    places = slice((k + turn) % TRAINED_PLACES, None, TRAINED_PLACES)
-                    around.append(contexts(ids)[places])
-                    words.append(ids[places])
-                around, words = np.concatenate(around), np.concatenate(words)
-                order = np.random.default_rng(turn).permutation(len(words))
-                for k in range(0, len(words), BATCH):
-                    train(own, around[order[k : k + BATCH]], words[order[k : k + BATCH]], squares)
-                seen += len(words)
-            if seen:
-                columns = [pa.array(np.arange(len(own))), pa.array(own.astype(np.float64) * seen), pa.array(np.full(len(own), float(seen)))]
-                yield pa.RecordBatch.from_arrays(columns, ["k", "value", "weight"])
-
-        learned = texts.select("ids").mapInArrow(learn, "k long, value double, weight double")
-        mean = learned.groupBy("k").agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("k").toPandas()
-        if len(mean):
-            values = mean["value"].to_numpy(np.float32)
+        task = partial(learned, start=values, size=size, turn=turn, rounds=rounds)
+        means = texts.select("ids").mapInArrow(task, "k long, value double, weight double")
+        means = means.groupBy("k").agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("k").toPandas()
+        if len(means):
+            values = means["value"].to_numpy(np.float32)
     return values
 
 
 def text_scores(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) of each (doc_id, text) row.
 
-    Null and empty texts have no words, a sum of 0 and no mean.  Null ids and repeated rows
-    are scored like any other; an empty table gives no scores.
+    The mean is by word.  Null and empty texts have no words, a sum of 0 and no mean.  Null
+    ids and repeated rows are scored like any other; an empty table gives no scores.
     """
-    texts = word_ids(docs)
-    values = fit_model(texts, rounds)
+    texts, counts = subword_ids(docs)
+    values, size = fit_model(texts, counts, rounds), group_size(len(counts))
 
-    @F.arrow_udf("n_words long, log_likelihood double")
+    @F.arrow_udf("double")
     def score(ids: pa.Array) -> pa.Array:
-        found = [np.frombuffer(x, "<u2").astype(np.int64) for x in ids.to_pylist()]
-        sums = [float(log_likelihood(values, x).sum(dtype=np.float64)) for x in found]
-        return pa.StructArray.from_arrays([pa.array([len(x) for x in found], pa.int64()), pa.array(sums, pa.float64())], ["n_words", "log_likelihood"])
+        return pa.array(np.concatenate([np.empty(0), *[log_likelihoods(values, size, x) for x in id_lists(ids)]]))
 
-    scored = texts.select("doc_id", score("ids").alias("s")).select("doc_id", "s.*")
+    scored = texts.select("doc_id", "n_words", score("ids").alias("log_likelihood"))
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 

@@ -4,13 +4,16 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
+from ordersmith.llm import masked_model
 from ordersmith.llm.boosted_trees import fit_trees
 from ordersmith.llm.curriculum import mixed_documents, mixed_sizes
 from ordersmith.llm.license_scan import license_notices
 from ordersmith.llm.line_templates import without_recurring_lines
-from ordersmith.llm.masked_model import text_scores
+from ordersmith.llm.masked_model import subword_ids, text_scores
 from ordersmith.llm.near_vectors import near_vector_components
 from ordersmith.llm.packing import pack_documents
 from ordersmith.llm.quality import text_statistics
@@ -117,6 +120,25 @@ def test_scores_prefer_the_order_of_words_that_the_corpus_has(spark):
     assert (rows[61].n_words, rows[61].log_likelihood, rows[61].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_scores_tell_rare_words_apart_and_learn_from_every_place(spark):
+    rng = random.Random(3)
+    word = lambda letters: "".join(rng.choices(letters, k=7))
+    # Made-up words, nearly all of them seen once: vowels with m and n in the corpus, other letters in the last text.
+    texts = [" ".join(word("aeioumn") for _ in range(200)) for _ in range(60)] + [" ".join(word("bcdfghjkqvwxz") for _ in range(200))]
+    docs = made_up(spark, texts)
+    rows = text_scores(docs).orderBy("doc_id").collect()
+    assert rows[60].mean_log_likelihood < min(r.mean_log_likelihood for r in rows[:60]) - 1
+
+    ids, counts = subword_ids(docs)
+    seen = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(masked_model, "train", lambda values, size, around, words, squares: seen.extend(words))
+        local = [pa.RecordBatch.from_pydict({"ids": [bytes(r.ids) for r in ids.collect()]})]
+        for turn in range(masked_model.ROUNDS):
+            list(masked_model.learned(local, masked_model.first_parameters(counts), masked_model.group_size(len(counts)), turn, masked_model.ROUNDS))
+    assert np.array_equal(np.bincount(seen), counts)
+
+
 def test_near_vectors_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 16))
