@@ -2,8 +2,9 @@
 
 Lines are parsed to a fixed depth: by their number of words, then by their first words.
 Words with digits, addresses and links are variable fields from the start.  Among the lines
-that reach the same leaf, a word is a constant where enough documents have it at its place,
-and a variable field elsewhere.  The constants make the line's template.
+that reach the same leaf, the words of a line that most documents have at their place are
+constants, and the others variable fields.  The constants make the line's template.  Lines of
+fields alone have no template and recur only as they are.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ LEAST_CONSTANT_PERCENT = 80
 # Shorter lines are left alone: many texts have them by chance.
 LEAST_WORDS = 3
 DIGITS = b"0123456789"
+FIELD = xxhash.xxh3_64_intdigest(b"*")
+# What stands for a field among the words of a line.
+FIELD_WORD = 0
 
 
 class FieldHashes(WordHashes):
@@ -37,31 +41,71 @@ class FieldHashes(WordHashes):
         if len(self) >= CACHED_WORDS:
             self.clear()
         field = word.translate(None, DIGITS) != word or b"@" in word or b"://" in word
-        self[word] = value = xxhash.xxh3_64_intdigest(b"*" if field else word)
+        self[word] = value = FIELD if field else xxhash.xxh3_64_intdigest(word)
         return value
 
 
 FIELD_HASHES = FieldHashes()
 LINE = pa.struct(
-    [("at", pa.int32()), ("leaf", pa.int64()), ("line", pa.int64()), ("new_leaf", pa.bool_()), ("new_line", pa.bool_()), ("words", pa.list_(pa.int16()))]
+    [("at", pa.int32()), ("leaf", pa.int64()), ("line", pa.int64()), ("new_leaf", pa.bool_()), ("new_line", pa.bool_()),
+     ("words", pa.list_(pa.int16())), ("again", pa.list_(pa.int32()))]
 )
+LINE_DDL = "struct<at: int, leaf: long, line: long, new_leaf: boolean, new_line: boolean, words: array<short>, again: array<int>>"
 
 
 def parsed_lines(text: str | None) -> list[dict]:
-    """Number, leaf, hash and words of each line that is long enough, and whether the text has its leaf and line for the first time."""
-    found, leaves, lines = [], set(), set()
+    """Number, leaf, hash and words of each line that is long enough, and whether the text has its leaf and line for the first time.
+
+    ``again`` has the places of a new line whose word another line of the text has there, in the same leaf.
+    """
+    found, leaves, lines = [], {}, set()
     for at, raw in enumerate(encoded(text).split(b"\n")):
         words = raw.split()
         if len(words) < LEAST_WORDS:
             continue
         hashes = FIELD_HASHES.of(words)
-        leaf = int(window_hashes(hashes[:LEADING_WORDS] + np.uint64(len(words)), LEADING_WORDS).view(np.int64)[0])
-        line = int(xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63)
-        found.append({"at": at, "leaf": leaf, "line": line, "new_leaf": leaf not in leaves, "new_line": line not in lines, "words": mixed(hashes).astype(np.uint16).view(np.int16)})
-        leaves.add(leaf), lines.add(line)
+        fields = hashes == np.uint64(FIELD)
+        if fields.all():
+            leaf = line = xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
+            values = np.ones(1, np.int16)
+        else:
+            leaf = int(window_hashes(hashes[:LEADING_WORDS] + np.uint64(len(words)), LEADING_WORDS).view(np.int64)[0])
+            line = int(xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63)
+            values = np.where(fields, FIELD_WORD, np.maximum(mixed(hashes).astype(np.uint16), 1)).astype(np.uint16).view(np.int16)
+        new_leaf, new_line, again = leaf not in leaves, line not in lines, []
+        if new_leaf:
+            leaves[leaf] = values
+        elif new_line:
+            if not isinstance(leaves[leaf], set):
+                leaves[leaf] = set(enumerate(leaves[leaf].tolist()))
+            own = set(enumerate(values.tolist()))
+            again = [place for place, _ in own & leaves[leaf]]
+            leaves[leaf] |= own
+        found.append({"at": at, "leaf": leaf, "line": line, "new_leaf": new_leaf, "new_line": new_line, "words": values, "again": again})
+        lines.add(line)
     return found
 
 
+def line_templates(kinds: DataFrame, again: DataFrame, least: int) -> DataFrame:
+    """(leaf, line, docs, template) of the distinct lines ``kinds`` that have a template.
+
+    As many words as may vary are left out, those that the fewest documents have at their
+    place; the other words, and those as frequent, are constants.  So a common value of a
+    field is no constant where the words around it are more common still, however many
+    documents there are.  One constant at least is a word.  ``again`` has a row (leaf,
+    place, word) for each time that a document is counted once too often.
+    """
+    words = kinds.select("leaf", "line", "docs", F.posexplode("words").alias("place", "word"))
+    counts = words.select("leaf", "place", "word", "docs").unionByName(again.withColumn("docs", F.lit(-1).cast("long")))
+    counts = counts.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("n")).filter(F.col("n") >= least)
+    counted = words.join(counts, ["leaf", "place", "word"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    lines = counted.groupBy("leaf", "line", "docs").agg(F.array_sort(F.collect_list(F.struct("n", "place", "word"))).alias("words"))
+    varying = F.floor(F.size("words") * (100 - LEAST_CONSTANT_PERCENT) / 100).cast("int")
+    most_of_a_word = F.array_max(F.filter("words", lambda w: w["word"] != FIELD_WORD))["n"]
+    lines = lines.withColumn("least", F.least(F.get("words", varying)["n"], most_of_a_word)).filter(F.col("least") >= least)
+    return lines.select("leaf", "line", "docs", F.xxhash64(F.filter("words", lambda w: w["n"] >= F.col("least"))).alias("template"))
+
+
 def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """(doc_id, dropped): for documents with lines to drop, the numbers of those lines.
 
@@ -70,7 +114,7 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     and drop out first.  Lines without a doc_id are left alone.
     """
 
-    @F.arrow_udf("array<struct<at: int, leaf: long, line: long, new_leaf: boolean, new_line: boolean, words: array<short>>>")
+    @F.arrow_udf(f"array<{LINE_DDL}>")
     def lines(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield pa.array([parsed_lines(x) for x in batch.to_pylist()], pa.list_(LINE))
@@ -82,17 +126,13 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
 
     kinds = rows.groupBy("leaf", "line").agg(F.sum(F.col("new_line").cast("long")).alias("docs"), F.first("words").alias("words"))
     kinds = staged(kinds, "distinct-lines")
-    words = kinds.select("leaf", "line", "docs", F.posexplode("words").alias("place", "word"))
-    constants = words.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("n")).filter(F.col("n") >= least)
-    marked = words.join(constants, ["leaf", "place", "word"], "left")
-    template = F.bit_xor(F.when(F.col("n").isNull(), F.xxhash64("place")).otherwise(F.xxhash64("place", "word")))
-    marked = marked.groupBy("leaf", "line", "docs").agg(template.alias("template"), F.count("n").alias("constant"), F.count("*").alias("all"))
-    marked = marked.filter(100 * F.col("constant") >= LEAST_CONSTANT_PERCENT * F.col("all")).select("leaf", "line", "docs", "template")
-    marked = staged(marked, "line-templates")
-    recurring = marked.groupBy("leaf", "template").agg(F.sum("docs").alias("n")).filter(F.col("n") >= least).select("leaf", "template")
-
-    found = staged(rows.join(marked.join(recurring, ["leaf", "template"]), ["leaf", "line"]).select("leaf", "template", "doc_id", "at"), "recurring-lines")
-    first = found.groupBy("leaf", "template").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    again = rows.select("leaf", "words", F.explode("again").alias("at")).select("leaf", F.col("at").alias("place"), F.get("words", "at").alias("word"))
+    marked = staged(line_templates(kinds, again, least), "line-templates")
+    likely = marked.groupBy("leaf", "template").agg(F.sum("docs").alias("n")).filter(F.col("n") >= least).select("leaf", "template")
+
+    found = staged(rows.join(marked.join(likely, ["leaf", "template"]), ["leaf", "line"]).select("leaf", "template", "doc_id", "at"), "recurring-lines")
+    first = found.groupBy("leaf", "template", "doc_id").agg(F.min("at").alias("at"))
+    first = first.groupBy("leaf", "template").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("docs")).filter(F.col("docs") >= least)
     dropped = found.join(first, ["leaf", "template"]).filter(F.struct("doc_id", "at") != F.col("first"))
     return dropped.groupBy("doc_id").agg(F.collect_set("at").alias("dropped"))
 

@@ -110,6 +110,20 @@ def test_recurring_line_templates_keep_their_first_line(spark):
     assert all("logged" not in r.text and r.n_dropped_lines >= 1 for r in rows[1:12])
 
 
+def test_common_values_of_a_field_do_not_split_a_template(spark):
+    texts = [f"This article was written by Name{'abcdefghijklmnopqrst'[k % 20]} for the City{'abcdefghijklmnopqrst'[k // 20 % 20]} edition" for k in range(1200)]
+    rows = without_recurring_lines(made_up(spark, texts)).collect()
+    assert sum(r.n_dropped_lines for r in rows) == 1199
+
+
+def test_lines_of_one_document_and_tables_of_numbers_stay(spark):
+    one = "\n".join(f"We went there with {x} and came back again" for x in "abcdefghijkl")
+    tables = [f"{k} {k * k} {k + 7}\n1 2 3" for k in range(20, 40)]
+    rows = without_recurring_lines(made_up(spark, [one, *tables])).orderBy("doc_id").collect()
+    assert [r.n_dropped_lines for r in rows] == [0, 0, *[1] * 19]
+    assert all(r.text == t.split("\n")[0] for r, t in zip(rows[2:], tables[1:]))
+
+
 def test_scores_prefer_the_order_of_words_that_the_corpus_has(spark):
     cycle = "one two three four five six seven eight".split()
     texts = [" ".join((cycle * 60)[k % 8 : k % 8 + 400]) for k in range(60)]
