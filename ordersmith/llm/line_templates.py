@@ -3,8 +3,8 @@
 Lines are parsed to a fixed depth: by their number of words, then by their first words.
 Words with digits, addresses and links are variable fields from the start.  Among the lines
 that reach the same leaf, the words of a line that most documents have at their place are
-constants, and the others variable fields.  The constants make the line's template.  Lines of
-fields alone have no template and recur only as they are.
+constants, and the others variable fields.  The constants make the line's template.  Short
+lines and lines of fields alone have no template and recur only as they are.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ LEADING_WORDS = 3
 LEAST_DOCUMENTS = 10
 # Words of a line that must be constants.
 LEAST_CONSTANT_PERCENT = 80
-# Shorter lines are left alone: many texts have them by chance.
+# Shorter lines have too few words for a template: they must be equal.
 LEAST_WORDS = 3
 DIGITS = b"0123456789"
 FIELD = xxhash.xxh3_64_intdigest(b"*")
@@ -54,18 +54,18 @@ LINE_DDL = "struct<at: int, leaf: long, line: long, new_leaf: boolean, new_line:
 
 
 def parsed_lines(text: str | None) -> list[dict]:
-    """Number, leaf, hash and words of each line that is long enough, and whether the text has its leaf and line for the first time.
+    """Number, leaf, hash and words of each line that has words, and whether the text has its leaf and line for the first time.
 
     ``again`` has the places of a new line whose word another line of the text has there, in the same leaf.
     """
     found, leaves, lines = [], {}, set()
     for at, raw in enumerate(encoded(text).split(b"\n")):
         words = raw.split()
-        if len(words) < LEAST_WORDS:
+        if not words:
             continue
         hashes = FIELD_HASHES.of(words)
         fields = hashes == np.uint64(FIELD)
-        if fields.all():
+        if len(words) < LEAST_WORDS or fields.all():
             leaf = line = xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
             values = np.ones(1, np.int16)
         else:

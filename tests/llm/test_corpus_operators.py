@@ -124,6 +124,12 @@ def test_lines_of_one_document_and_tables_of_numbers_stay(spark):
     assert all(r.text == t.split("\n")[0] for r, t in zip(rows[2:], tables[1:]))
 
 
+def test_short_lines_recur_only_as_they_are(spark):
+    texts = [f"own{'x' * k}\nLes.\nAnd then\nPage {k}" for k in range(12)]
+    rows = without_recurring_lines(made_up(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0].text == texts[0] and all(r.text == f"own{'x' * k}\nPage {k}" for k, r in enumerate(rows[1:], 1))
+
+
 def test_scores_prefer_the_order_of_words_that_the_corpus_has(spark):
     cycle = "one two three four five six seven eight".split()
     texts = [" ".join((cycle * 60)[k % 8 : k % 8 + 400]) for k in range(60)]
