@@ -177,6 +177,19 @@ def packed_sequences_report(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(spark.read.parquet(table_path(folder, "documents")), with_ids=False).drop("ids")
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Rows read from Parquet files, in the order in which Spark wrote them.
+
+    A scan takes files by size and puts several in one task.  Names have the number of the
+    task that wrote the file, and of the file among those of the task.
+    """
+    name = F.col("_metadata.file_name")
+    numbers = [F.regexp_extract(name, pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    order = {"_part": numbers[0], "_file": numbers[1], "_name": name, "_row": F.col("_metadata.row_index")}
+    rows = docs.select("*", *[c.alias(k) for k, c in order.items()])
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(*order)
+
+
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The packed sequences of ``docs`` with their token ids."""
-    return pack_documents(docs)
+    """The packed sequences of ``docs`` with their token ids, numbered in the order in which the documents were written."""
+    return pack_documents(in_written_order(docs.select("doc_id", "text")))

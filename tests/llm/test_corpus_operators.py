@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordersmith.llm import masked_model
@@ -15,10 +16,10 @@ from ordersmith.llm.license_scan import license_notices
 from ordersmith.llm.line_templates import without_recurring_lines
 from ordersmith.llm.masked_model import subword_ids, text_scores
 from ordersmith.llm.near_vectors import near_vector_components
-from ordersmith.llm.packing import pack_documents
+from ordersmith.llm.packing import in_written_order, pack_documents, training_sequences
 from ordersmith.llm.quality import text_statistics
 from ordersmith.llm.repeated_passages import repeated_passages
-from ordersmith.llm.staging import shared_folder
+from ordersmith.llm.staging import shared_folder, staged
 from ordersmith.llm.token_files import TokenFile, read_token_files, write_token_files
 from ordersmith.llm.tokens import default_vocabulary
 
@@ -49,6 +50,23 @@ def test_packing_keeps_every_token_once_and_pads_little(spark):
     assert max(sequences.values()) <= 2048 and sum(n & (n - 1) != 0 for n in sequences.values()) <= 1
 
 
+def test_sequences_follow_the_order_of_written_documents(spark):
+    # Later files are larger, and a scan takes the largest first.
+    texts = [" ".join(random.Random(k).choices(["left", "right", "north,", "up"], k=40 * (1 + k // 10))) for k in range(120)]
+    docs = made_up(spark, texts).repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id")
+    written = staged(docs, "test")
+    assert [r.doc_id for r in in_written_order(written).collect()] == list(range(120))
+    assert [r.doc_id for r in written.collect()] != list(range(120))
+    # Small partitions would be joined into one task, which numbers its sequences by size.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = training_sequences(spark, written, "").groupBy("doc_id").agg(F.min("sequence_id").alias("first")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    first = {r.doc_id: r.first for r in rows}
+    assert max(first[k] for k in range(10)) < min(first[k] for k in range(110, 120))
+
+
 def test_token_files_round_trip(spark):
     files = write_token_files(made_up(spark, ODD_TEXTS), shared_folder(spark, "test"))
     start = 0
