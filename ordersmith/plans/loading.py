@@ -57,7 +57,7 @@ class Targets:
         """Targets below ``root``; optionally over the store tables in ``snapshots_folder``."""
         def one(spec: TableSpec) -> Target:
             snaps = (table_path(snapshots_folder, STORE_TABLE[spec.name]),) if snapshots_folder else ()
-            return Target(f"{root.rstrip('/')}/{spec.name}", spec.schema, snaps)
+            return Target(f"{root.rstrip('/')}/{spec.name}", spec.schema, snaps, spec.key)
 
         return cls(one(CUSTOMERS), one(ORDERS), one(ORDER_ITEMS))
 
@@ -95,7 +95,7 @@ def tag_new_rows(
     """
     rows = collapse_copies(_conform(batch, spec)).drop("_copies")
     key = list(spec.key)
-    new = rows.join(target.read(spark).select(*key), key, "left_anti").dropna(subset=key)
+    new = rows.join(target.inserted(spark).select(*key), key, "left_anti").dropna(subset=key)
     tagged = new.withColumn("_variants", F.count("*").over(Window.partitionBy(*key)))
     issue = F.when(F.col("_variants") > 1, F.lit(CONFLICTING_ROWS))
     if parents is not None:
@@ -192,11 +192,11 @@ def load_batch(
     )
     out["orders"] = load_table(
         spark, kept["order_rows"], ORDERS, targets.orders, work_dir,
-        parents=targets.customers.read(spark).select("customer_id"),
+        parents=targets.customers.inserted(spark).select("customer_id"),
     )
     out["order_items"] = load_table(
         spark, kept["order_item_rows"], ORDER_ITEMS, targets.order_items, work_dir,
-        parents=targets.orders.read(spark).select("order_id"),
+        parents=targets.orders.inserted(spark).select("order_id"),
     )
     if quarantine:
         for name, (result, staged) in out.items():
@@ -295,7 +295,7 @@ def load_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     kept = batch.kept()
     load_table(spark, kept["customer_rows"], CUSTOMERS, targets.customers, work, check_emails=True)
     _, staged = load_table(
-        spark, kept["order_rows"], ORDERS, targets.orders, work, parents=targets.customers.read(spark).select("customer_id")
+        spark, kept["order_rows"], ORDERS, targets.orders, work, parents=targets.customers.inserted(spark).select("customer_id")
     )
     quarantine_load_violations(staged, f"{work}/quarantine/orders")
     return targets.orders.read(spark)

@@ -1,9 +1,14 @@
-"""Parquet tables in a folder, and insert-only target tables.
+"""Parquet tables in a folder, and the target tables that loads add to.
 
 A target is a folder that loads append Parquet files to.  It may sit on top of read-only
 snapshot folders (for example the rows an earlier system loaded); reading the target
 reads the snapshots and the appended files together, so a load never copies what is
 already stored.
+
+Stored rows change without being rewritten: a change is a small row of its own, with the
+key, a version and the new values, and reading the target takes the latest version of
+each key.  Changes written together become visible together, because readers only look at
+folders that Spark has marked as complete.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -33,13 +39,45 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_writes(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly below ``folder`` that Spark has finished writing, by name."""
+    return [path.rpartition("/")[0] for path in _matching(spark, f"{folder}/*/_SUCCESS")]
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
+@dataclass
+class ReplacedTable:
+    """A table that is only ever replaced whole.
+
+    Each version has a folder of its own, and the last complete one is the table.  So
+    readers switch over in one step, and a write that stops part way changes nothing.
+    """
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(complete_writes(spark, self.path)[-1])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write ``rows``, which may come from the present version, as the next one."""
+        taken = _matching(rows.sparkSession, f"{self.path}/version=*")
+        last = int(taken[-1].rpartition("=")[2]) if taken else 0
+        rows.write.parquet(f"{self.path}/version={last + 1:08d}")
+
+
 @dataclass
 class Target:
-    """An insert-only table: an append folder over optional read-only snapshots."""
+    """An append folder over optional read-only snapshots, and the changes to its rows."""
 
     path: str
     schema: T.StructType
     snapshots: tuple[str, ...] = field(default_factory=tuple)
+    key: tuple[str, ...] = ()
 
     def ensure(self, spark: SparkSession) -> "Target":
         """Create the append folder, empty, if it does not exist yet."""
@@ -47,13 +85,38 @@ class Target:
             spark.createDataFrame([], self.schema).write.mode("append").parquet(self.path)
         return self
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def inserted(self, spark: SparkSession) -> DataFrame:
+        """The rows as they were inserted: enough for keys, and for columns that never change."""
         self.ensure(spark)
         return spark.read.schema(self.schema).parquet(*self.snapshots, self.path)
 
+    def latest_changes(self, spark: SparkSession) -> DataFrame | None:
+        """The latest change of each changed row: its key, ``version`` and ``changed`` values.
+
+        None where no row has ever changed.
+        """
+        runs = complete_writes(spark, f"{self.path}_changes")
+        if not runs:
+            return None
+        latest = spark.read.parquet(*runs).groupBy(*self.key).agg(F.max(F.struct("version", "changed")).alias("latest"))
+        return latest.select(*self.key, "latest.version", "latest.changed")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows as they are now, the latest changes included."""
+        rows, changes = self.inserted(spark), self.latest_changes(spark)
+        if changes is None:
+            return rows
+        changing = changes.schema["changed"].dataType.names
+        now = {c: F.when(F.col("changed").isNull(), F.col(c)).otherwise(F.col(f"changed.{c}")) for c in changing}
+        return rows.join(changes, list(self.key), "left").withColumns(now).select(*self.schema.names)
+
     def append(self, df: DataFrame) -> None:
         df.select(*self.schema.names).write.mode("append").parquet(self.path)
 
+    def change(self, changes: DataFrame) -> None:
+        """Change stored rows: ``changes`` has their key, a comparable ``version`` and the struct ``changed``."""
+        changes.select(*self.key, "version", "changed").write.parquet(f"{self.path}_changes/run={uuid.uuid4().hex}")
+
 
 class LockLost(RuntimeError):
     """Another writer took the lock over, because it wasn't renewed in time."""
