@@ -35,7 +35,7 @@ from ordersmith.operators.dedup import collapse_copies, expand_copies
 from ordersmith.operators.joins import flag_parent, parent_keys
 from ordersmith.schema import ALLOWED_STATUSES, CUSTOMER_ROWS, ORDER_ITEM_ROWS, ORDER_ROWS
 from ordersmith.session import new_work_dir
-from ordersmith.sources.tables import read_table
+from ordersmith.sources.tables import ReplacedTable, read_table
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -255,6 +255,13 @@ def kept_order_items(judged: DataFrame, batch: tuple[str, ...] = ()) -> DataFram
 # The batch as a whole
 
 
+def stage_judged(table: str, judged: DataFrame, folder: str) -> DataFrame:
+    """Write a judged table once, so that its clean rows, rejects and counts agree."""
+    path = f"{folder.rstrip('/')}/judged/{table}"
+    judged.write.mode("overwrite").parquet(path)
+    return judged.sparkSession.read.parquet(path)
+
+
 class JudgedBatch:
     """The three judged feeds of one batch, each computed once."""
 
@@ -276,11 +283,7 @@ class JudgedBatch:
         self.order_items = self._keep("order_item_rows", judge_order_items(order_item_rows, parents, b))
 
     def _keep(self, table: str, judged: DataFrame) -> DataFrame:
-        if self._stage_dir is None:
-            return judged
-        path = f"{self._stage_dir.rstrip('/')}/judged/{table}"
-        judged.write.mode("overwrite").parquet(path)
-        return judged.sparkSession.read.parquet(path)
+        return judged if self._stage_dir is None else stage_judged(table, judged, self._stage_dir)
 
     @classmethod
     def from_folder(cls, spark, folder: str, stage_dir: str | None = None) -> "JudgedBatch":
@@ -358,16 +361,29 @@ def rejects_by_day(table_name: str, judged: DataFrame) -> DataFrame:
 
 
 def clean_customers_job(spark, folder: str) -> DataFrame:
-    return kept_customers(judge_customers(read_table(spark, folder, "customer_rows")))
+    """The clean customers; rejected rows go to the quarantine in the run's work folder."""
+    work = new_work_dir(spark, "clean-customers")
+    judged = stage_judged("customer_rows", judge_customers(read_table(spark, folder, "customer_rows")), work)
+    quarantine_rejects("customer_rows", judged, f"{work}/rejects")
+    return kept_customers(judged)
 
 
 def clean_orders_job(spark, folder: str) -> DataFrame:
+    """The clean orders; rejected rows go to the quarantine in the run's work folder."""
+    work = new_work_dir(spark, "clean-orders")
     customers = kept_customers(judge_customers(read_table(spark, folder, "customer_rows")))
-    return kept_orders(judge_orders(read_table(spark, folder, "order_rows"), customers))
+    judged = stage_judged("order_rows", judge_orders(read_table(spark, folder, "order_rows"), customers), work)
+    quarantine_rejects("order_rows", judged, f"{work}/rejects")
+    return kept_orders(judged)
 
 
 def clean_order_items_job(spark, folder: str) -> DataFrame:
-    return JudgedBatch.from_folder(spark, folder).kept()["order_item_rows"]
+    """The clean order lines; rejected rows go to the quarantine in the run's work folder."""
+    work = new_work_dir(spark, "clean-items")
+    batch = JudgedBatch.from_folder(spark, folder)
+    judged = stage_judged("order_item_rows", batch.order_items, work)
+    quarantine_rejects("order_item_rows", judged, f"{work}/rejects")
+    return kept_order_items(judged)
 
 
 def row_count_audit(batch: JudgedBatch) -> DataFrame:
@@ -386,22 +402,23 @@ def reject_counts_by_day_job(spark, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def write_quarantine(batch: JudgedBatch, folder: str) -> dict[str, str]:
-    """Write each feed's rejected rows, whole and with their reason, below ``folder``."""
-    paths = {}
-    for table, judged in batch.judged().items():
-        path = f"{folder.rstrip('/')}/{table}"
-        rejects = rejected_rows(judged).select(*FEED_COLUMNS[table], "reject_reason")
-        rejects.write.mode("overwrite").parquet(path)
-        paths[table] = path
-    return paths
+def quarantine_rejects(table: str, judged: DataFrame, folder: str) -> ReplacedTable:
+    """Keep a feed's rejected rows, whole and with their reason, below ``folder``."""
+    quarantine = ReplacedTable(f"{folder.rstrip('/')}/{table}")
+    quarantine.replace(rejected_rows(judged).select(*FEED_COLUMNS[table], "reject_reason"))
+    return quarantine
+
+
+def write_quarantine(batch: JudgedBatch, folder: str) -> dict[str, ReplacedTable]:
+    """Keep the rejected rows of all three feeds."""
+    return {table: quarantine_rejects(table, judged, folder) for table, judged in batch.judged().items()}
 
 
 def quarantine_rejects_job(spark, folder: str) -> DataFrame:
     """Write the quarantine tables to a fresh work folder and return their ids."""
     work = new_work_dir(spark, "quarantine")
-    paths = write_quarantine(JudgedBatch.from_folder(spark, folder, stage_dir=work), f"{work}/quarantine")
-    parts = [quarantine_projection(t, spark.read.parquet(p)) for t, p in paths.items()]
+    tables = write_quarantine(JudgedBatch.from_folder(spark, folder, stage_dir=work), f"{work}/quarantine")
+    parts = [quarantine_projection(name, table.read(spark)) for name, table in tables.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
