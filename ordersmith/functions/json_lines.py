@@ -7,6 +7,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ordersmith.functions.text import _col, strip_white_space
 
@@ -17,13 +18,11 @@ _DECODER = json.JSONDecoder(parse_int=str, parse_float=str)
 def _is_object(line: str) -> bool:
     try:
         return isinstance(_DECODER.decode(line), dict)
-    except RecursionError:
-        raise ValueError(f"a line of {len(line)} characters is nested too deeply to be tested") from None
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _checked_in_full(lines: pd.Series) -> pd.Series:
     return lines.map(_is_object, na_action="ignore").astype("boolean")
 
@@ -31,7 +30,8 @@ def _checked_in_full(lines: pd.Series) -> pd.Series:
 def is_json_object(line) -> Column:
     """True when the whole line, white space around it aside, is exactly one JSON object.
 
-    NaN, Infinity and -Infinity count as numbers, and names may repeat.  Null stays null.
+    NaN, Infinity and -Infinity count as numbers, and names may repeat.  A line with
+    thousands of nested levels, which no parser reads, doesn't pass.  Null stays null.
     """
     return _checked_in_full(strip_white_space(_col(line)))
 

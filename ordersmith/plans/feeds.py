@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.functions import cast_money, is_valid_email, normalize_email, parse_signup_date, parse_whole_number
+from ordersmith.functions.json_lines import is_json_object, is_plain_json_object
+from ordersmith.functions.text import is_blank
 from ordersmith.operators.dedup import keep_best
 from ordersmith.operators.filters import drop_non_positive, keep_true, keep_values, project
 from ordersmith.operators.joins import keep_with_parent
@@ -74,6 +76,19 @@ def latest_signup_per_email(customer_rows: DataFrame) -> DataFrame:
     )
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """Lines of JSON Lines files that aren't exactly one JSON object; blank lines are none.
+
+    Nearly every line of a sound feed is settled in the JVM.  Only the others go to a
+    Python worker, which tests them in full.
+    """
+    return lines.where(~is_blank("line")).where(~is_plain_json_object("line")).where(~is_json_object("line"))
+
+
+def malformed_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return malformed_lines(read_table(spark, folder, "order_json_lines")).select("line_id", "landed_on", "source_file", "line")
+
+
 def latest_signup_report(spark: SparkSession, folder: str) -> DataFrame:
     return latest_signup_per_email(read_table(spark, folder, "customer_rows"))
 
