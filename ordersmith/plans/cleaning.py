@@ -144,15 +144,16 @@ def order_values(rows: DataFrame) -> DataFrame:
     })
 
 
-def order_acceptable(prefix: str = "") -> Column:
-    """Orders rules other than the parent rule: allowed status and readable values."""
-    p = prefix
+def order_reject_reason(orphan: Column) -> Column:
+    """The first rule that an order breaks, or null; ``orphan`` tells whether its customer is missing."""
     return (
-        F.coalesce(F.col(p + "status").isin(*ALLOWED_STATUSES), F.lit(False))
-        & F.col(p + "order_id").isNotNull()
-        & F.col(p + "ts_utc").isNotNull()
-        & F.col(p + "amount").isNotNull()
-        & F.coalesce(F.length(F.col(p + "currency")) == 3, F.lit(False))
+        F.when(~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)), F.lit("invalid_status"))
+        .when(orphan, F.lit("unknown_customer"))
+        .when(
+            F.col("order_id").isNull() | F.col("ts_utc").isNull() | F.col("amount").isNull()
+            | ~F.coalesce(F.length("currency") == 3, F.lit(False)),
+            F.lit("invalid_value"),
+        )
     )
 
 
@@ -164,15 +165,7 @@ def judge_orders(rows: DataFrame, customers_kept: DataFrame, batch: tuple[str, .
         .where(F.col("customer_id").isNotNull()).distinct()
     )
     flagged = flag_parent(typed, keys, [*batch, "customer_id"], "_has_parent")
-    reason = (
-        F.when(~F.coalesce(F.col("status").isin(*ALLOWED_STATUSES), F.lit(False)), F.lit("invalid_status"))
-        .when(F.col("customer_id").isNull() | ~F.col("_has_parent"), F.lit("unknown_customer"))
-        .when(
-            F.col("order_id").isNull() | F.col("ts_utc").isNull() | F.col("amount").isNull()
-            | ~F.coalesce(F.length("currency") == 3, F.lit(False)),
-            F.lit("invalid_value"),
-        )
-    )
+    reason = order_reject_reason(F.col("customer_id").isNull() | ~F.col("_has_parent"))
     return flagged.select(
         *FEED_COLUMNS["order_rows"], "ts_utc", "amount",
         reason.alias("reject_reason"),
@@ -204,18 +197,16 @@ def item_values(rows: DataFrame) -> DataFrame:
     })
 
 
-def item_non_positive(prefix: str = "") -> Column:
-    return F.coalesce(F.col(prefix + "qty") <= 0, F.lit(False)) | F.coalesce(F.col(prefix + "price") <= 0, F.lit(False))
-
-
-def item_acceptable(prefix: str = "") -> Column:
-    """Order-line rules other than the parent rule."""
-    p = prefix
+def item_reject_reason(orphan: Column) -> Column:
+    """The first rule that an order line breaks, or null; ``orphan`` tells whether its order is missing."""
     return (
-        ~item_non_positive(p)
-        & F.col(p + "order_id").isNotNull()
-        & F.col(p + "line_no").isNotNull() & F.col(p + "sku").isNotNull() & F.col(p + "category").isNotNull()
-        & F.col(p + "qty").isNotNull() & F.col(p + "price").isNotNull()
+        F.when(F.coalesce(F.col("qty") <= 0, F.lit(False)) | F.coalesce(F.col("price") <= 0, F.lit(False)), F.lit("non_positive_value"))
+        .when(orphan, F.lit("unknown_order"))
+        .when(
+            F.col("line_no").isNull() | F.col("sku").isNull() | F.col("category").isNull()
+            | F.col("qty").isNull() | F.col("price").isNull(),
+            F.lit("invalid_value"),
+        )
     )
 
 
@@ -224,15 +215,7 @@ def judge_order_items(rows: DataFrame, orders_kept: DataFrame, batch: tuple[str,
     typed = item_values(rows.select(*FEED_COLUMNS["order_item_rows"]))
     keys = orders_kept.select(*batch, "order_id").where(F.col("order_id").isNotNull()).distinct()
     flagged = flag_parent(typed, keys, [*batch, "order_id"], "_has_parent")
-    reason = (
-        F.when(item_non_positive(), F.lit("non_positive_value"))
-        .when(F.col("order_id").isNull() | ~F.col("_has_parent"), F.lit("unknown_order"))
-        .when(
-            F.col("line_no").isNull() | F.col("sku").isNull() | F.col("category").isNull()
-            | F.col("qty").isNull() | F.col("price").isNull(),
-            F.lit("invalid_value"),
-        )
-    )
+    reason = item_reject_reason(F.col("order_id").isNull() | ~F.col("_has_parent"))
     return flagged.select(
         *FEED_COLUMNS["order_item_rows"], "qty", "price",
         reason.alias("reject_reason"),

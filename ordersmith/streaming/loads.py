@@ -7,7 +7,8 @@
   whose stored rows never change.  Rows whose parent has not arrived yet wait for it.
   Every accepted row is kept with its landing day, and :func:`loaded_orders` and
   :func:`loaded_items` pick the earliest of each key, so the tables don't depend on the
-  order in which files arrive.
+  order in which files arrive.  Rows that break a rule are set aside, whole and with the
+  reason; :func:`rejected_orders` and :func:`rejected_items` read them.
 * :func:`start_daily_metrics` follows the accepted orders and keeps each day's number of
   orders and revenue.  There is no watermark: a late order still counts in its own day.
 
@@ -29,9 +30,9 @@ from ordersmith.operators.dedup import keep_best
 from ordersmith.plans.cleaning import (
     customer_survivor_order,
     customer_values,
-    item_acceptable,
+    item_reject_reason,
     item_values,
-    order_acceptable,
+    order_reject_reason,
     order_values,
 )
 from ordersmith.schema import CUSTOMER_ROWS, ORDER_ITEM_ROWS, ORDER_ROWS, ORDER_ITEMS, ORDERS, TableSpec
@@ -124,12 +125,10 @@ def _place(fresh: DataFrame, arrived: DataFrame, stored: DataFrame, stored_paren
     """Accept rows with a known parent, and earlier ones whose parent is new; let the others wait.
 
     ``arrived`` holds the parent keys of this micro-batch.  Stored keys and known parents
-    are narrowed to those at hand first, so a small micro-batch never shuffles them.  Rows
-    without a parent key can never be accepted and don't wait.
+    are narrowed to those at hand first, so a small micro-batch never shuffles them.
     """
     spark, key, parent = fresh.sparkSession, list(spec.key), spec.parent_key
     columns, parents = fresh.columns, T.StructType([spec.schema[spec.parent_key]])
-    fresh = fresh.where(F.col(parent).isNotNull())
     taken = stored.select(*key).join(fresh.select(*key).distinct(), key, "left_semi")
     fresh = fresh.join(taken, key, "left_anti")
 
@@ -144,6 +143,18 @@ def _place(fresh: DataFrame, arrived: DataFrame, stored: DataFrame, stored_paren
     _write_batch(accepted.select(*columns), f"{out_dir}/accepted", batch_id)
 
 
+def _set_aside(batch: DataFrame, sent: dict[str, str], out_dir: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's rejected rows with their columns as ``sent``; returns the others."""
+    rejected = batch.where("reject_reason is not null")
+    _write_batch(rejected.select(*[F.col(now).alias(name) for name, now in sent.items()], "reject_reason"), f"{out_dir}/rejected", batch_id)
+    return batch.where("reject_reason is null")
+
+
+def _rejected(spark: SparkSession, out_dir: str, feed: T.StructType) -> DataFrame:
+    schema = _with_batch(T.StructType([*feed.fields, T.StructField("reject_reason", T.StringType())]))
+    return spark.read.schema(schema).parquet(f"{out_dir}/rejected").withColumnRenamed("batch", "batch_id")
+
+
 def _earliest(accepted: DataFrame, spec: TableSpec, ties: tuple[str, ...]) -> DataFrame:
     """One row per key: the earliest landing day, then the smallest texts by code point."""
     return keep_best(accepted, spec.key, ["landed_on", *ties], [c for c in spec.columns if c not in spec.key], least=True)
@@ -167,6 +178,8 @@ ACCEPTED_ORDER = T.StructType([
     T.StructField("landed_on", T.DateType()), T.StructField("ts_text", T.StringType()),
     T.StructField("amount_text", T.StringType()),
 ])
+# The feed's columns, by the names that they have in a micro-batch.
+ORDER_AS_SENT = {c: c for c in ORDER_ROWS.names} | {"order_ts": "ts_text", "total_amount": "amount_text"}
 
 
 def start_order_load(spark: SparkSession, orders_source: str, customers_source: str, stored_orders: DataFrame,
@@ -176,18 +189,20 @@ def start_order_load(spark: SparkSession, orders_source: str, customers_source:
 
     A customer counts once any customers-feed row with a valid email names its id, or
     when it is stored.  Both feeds are read as one stream, so each micro-batch sees the
-    customers and orders that landed together.
+    customers and orders that landed together.  An order without a customer id is rejected.
     """
     customers = feed_stream(spark, customers_source, CUSTOMER_ROWS, files_per_batch)
     orders = feed_stream(spark, orders_source, ORDER_ROWS, files_per_batch)
     arrived = customers.where(is_valid_email(normalize_email("email"))).select("customer_id", F.lit(True).alias("is_parent"))
-    typed = order_values(orders).where(order_acceptable()).select(
+    typed = order_values(orders).select(
         "order_id", "customer_id", F.col("ts_utc").alias("order_ts"), "status", F.col("amount").alias("total_amount"),
         "currency", "landed_on", F.col("order_ts").alias("ts_text"), F.col("total_amount").alias("amount_text"),
+        order_reject_reason(F.col("customer_id").isNull()).alias("reject_reason"),
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where("is_parent is null").select(*ACCEPTED_ORDER.names)
+        sound = _set_aside(batch, ORDER_AS_SENT, out_dir, batch_id)
+        fresh = sound.where("is_parent is null").select(*ACCEPTED_ORDER.names)
         _place(fresh, batch.where("is_parent"), stored_orders, stored_customers, ORDERS, out_dir, batch_id)
 
     return _start(typed.unionByName(arrived, allowMissingColumns=True), process, checkpoint, available_now)
@@ -199,6 +214,11 @@ def loaded_orders(spark: SparkSession, stored_orders: DataFrame, out_dir: str) -
     return stored_orders.select(*ORDERS.columns).unionByName(_earliest(accepted, ORDERS, ORDER_TIES).select(*ORDERS.columns))
 
 
+def rejected_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every order row that broke a rule, as sent, with ``reject_reason`` and the ``batch_id`` that read it."""
+    return _rejected(spark, out_dir, ORDER_ROWS)
+
+
 def accepted_order_stream(spark: SparkSession, orders_dir: str, files_per_batch: int = 64) -> DataFrame:
     """The orders that :func:`start_order_load` accepts, as a stream.
 
@@ -214,6 +234,7 @@ ACCEPTED_ITEM = T.StructType([
     T.StructField("landed_on", T.DateType()), T.StructField("quantity_text", T.StringType()),
     T.StructField("price_text", T.StringType()),
 ])
+ITEM_AS_SENT = {c: c for c in ORDER_ITEM_ROWS.names} | {"quantity": "quantity_text", "unit_price": "price_text"}
 
 
 def start_item_load(spark: SparkSession, items_source: str, orders_dir: str, stored_items: DataFrame,
@@ -226,13 +247,15 @@ def start_item_load(spark: SparkSession, items_source: str, orders_dir: str, sto
     later than its lines releases them.
     """
     arrived = accepted_order_stream(spark, orders_dir).select("order_id", F.lit(True).alias("is_parent"))
-    typed = item_values(feed_stream(spark, items_source, ORDER_ITEM_ROWS, files_per_batch)).where(item_acceptable()).select(
+    typed = item_values(feed_stream(spark, items_source, ORDER_ITEM_ROWS, files_per_batch)).select(
         "order_id", "line_no", "sku", F.col("qty").alias("quantity"), F.col("price").alias("unit_price"), "category",
         "landed_on", F.col("quantity").alias("quantity_text"), F.col("unit_price").alias("price_text"),
+        item_reject_reason(F.col("order_id").isNull()).alias("reject_reason"),
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where("is_parent is null").select(*ACCEPTED_ITEM.names)
+        sound = _set_aside(batch, ITEM_AS_SENT, out_dir, batch_id)
+        fresh = sound.where("is_parent is null").select(*ACCEPTED_ITEM.names)
         _place(fresh, batch.where("is_parent"), stored_items, stored_orders, ORDER_ITEMS, out_dir, batch_id)
 
     return _start(typed.unionByName(arrived, allowMissingColumns=True), process, checkpoint, available_now)
@@ -245,6 +268,11 @@ def loaded_items(spark: SparkSession, stored_items: DataFrame, out_dir: str) ->
     return stored_items.select(*ORDER_ITEMS.columns).unionByName(new.select(*ORDER_ITEMS.columns))
 
 
+def rejected_items(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every order line that broke a rule, as sent, with ``reject_reason`` and the ``batch_id`` that read it."""
+    return _rejected(spark, out_dir, ORDER_ITEM_ROWS)
+
+
 # ---------------------------------------------------------------------------
 # Daily metrics over the orders the stream accepts
 

@@ -92,3 +92,24 @@ def test_results_do_not_depend_on_the_order_of_arrival(spark):
 
     streams.run()
     assert len(streams.found_orders()) == 3 and len(streams.found_items()) == 3
+
+
+def test_rows_that_break_a_rule_are_set_aside_whole_and_once(spark):
+    streams = Streams(spark)
+    # Broken on purpose: a repeated bad status, a missing customer, an amount that isn't one, and a stored key.
+    bad = [order(20, 50, "Placed", "9.00", DAY_1), order(20, 50, "Placed", "9.00", DAY_1), order(21, None, "placed", "x", DAY_1),
+           order(1, 50, "placed", "x", DAY_1)]
+    lines = [(10, 1, "a", "0", "3.50", "toys", DAY_1), (None, 1, "a", "x", "3.50", "toys", DAY_1), (10, None, "a", "2", "3.50", "toys", DAY_1)]
+    streams.run(orders=[*bad, order(22, 70, "placed", "5.00", DAY_1)], items=[*lines, line(99, 1, "waits", DAY_1)])
+    streams.run(orders=[order(23, 50, None, "9.00", DAY_2)])
+
+    def found(read, out):
+        return [tuple(r) for r in read(spark, f"{streams.work}/out/{out}").orderBy("batch_id", "reject_reason").collect()]
+
+    rejected = found(loads.rejected_orders, "orders")
+    reasons = ["invalid_status", "invalid_status", "invalid_value", "unknown_customer", "invalid_status"]
+    assert [r[-2] for r in rejected] == reasons
+    assert sorted(r[:-2] for r in rejected[:4]) == sorted(bad, key=lambda r: r[0]) and rejected[4][0] == 23
+    assert len({r[-1] for r in rejected[:4]}) == 1 and rejected[4][-1] > rejected[0][-1]
+    rejected = found(loads.rejected_items, "items")
+    assert [(r[:-2], r[-2]) for r in rejected] == [(lines[2], "invalid_value"), (lines[0], "non_positive_value"), (lines[1], "unknown_order")]
