@@ -29,10 +29,11 @@ LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in LOWER_CASE
 # A run is written once this many counts are held, which take some 100 MB.
 HELD_COUNTS = 500_000
 # Text for which a shard is made.
-SHARD_BYTES = 128 << 20
-MERGED_TOGETHER = 4096
+SHARD_BYTES = 16 << 20
+MERGED_TOGETHER = 1024
 
-RUNS = "shard int, languages array<string>, sources array<string>, terms array<binary>, groups array<int>, counts array<long>"
+POSTINGS = ("terms", "groups", "counts", "documents")
+RUNS = "shard int, languages array<string>, sources array<string>, terms array<binary>, groups array<int>, counts array<long>, documents array<long>"
 FREQUENCIES = "lang string, term string, sources array<string>, counts array<long>"
 
 
@@ -41,38 +42,45 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.translate(LETTERS).split()
 
 
-def _run(counted: dict[tuple[str, str | None], Counter], shards: int) -> Iterator[pa.RecordBatch]:
+class Counted:
+    """How often each term occurs in a group of documents, and in how many of them."""
+
+    def __init__(self):
+        self.counts, self.documents = Counter(), Counter()
+
+    def add(self, terms: list[bytes]) -> int:
+        """Count a document's terms; returns how many of them are new."""
+        before = len(self.counts)
+        self.counts.update(terms)
+        self.documents.update(set(terms))
+        return len(self.counts) - before
+
+
+def _run(counted: dict[tuple[str, str], Counted], shards: int) -> Iterator[pa.RecordBatch]:
     """A sorted run of what has been counted, one row a shard."""
-    terms = list(chain.from_iterable(counted.values()))
-    groups = np.repeat(np.arange(len(counted), dtype=np.int32), [len(c) for c in counted.values()])
-    counts = np.fromiter(chain.from_iterable(c.values() for c in counted.values()), np.int64, len(terms))
+    terms = list(chain.from_iterable(c.counts for c in counted.values()))
+    groups = np.repeat(np.arange(len(counted), dtype=np.int32), [len(c.counts) for c in counted.values()])
+    counts = np.fromiter(chain.from_iterable(c.counts.values() for c in counted.values()), np.int64, len(terms))
+    documents = np.fromiter(chain.from_iterable(map(c.documents.__getitem__, c.counts) for c in counted.values()), np.int64, len(terms))
     shard = np.fromiter((zlib.crc32(t) % shards for t in terms), np.int32, len(terms))
-    run = pa.table({"shard": shard, "terms": pa.array(terms, pa.binary()), "groups": groups, "counts": counts})
+    run = pa.table([pa.array(shard), pa.array(terms, pa.binary()), groups, counts, documents], ["shard", *POSTINGS])
     run = run.take(pc.sort_indices(run, [("shard", "ascending"), ("terms", "ascending")])).combine_chunks()
     ends = np.searchsorted(run["shard"].to_numpy(), np.arange(shards + 1))
-    languages, sources = zip(*counted)
+    names = [pa.array([x], pa.list_(pa.string())) for x in zip(*counted)]
     for k, (start, end) in enumerate(zip(ends, ends[1:])):
         if start < end:
-            parts = [run[c].slice(start, end - start).combine_chunks() for c in ("terms", "groups", "counts")]
+            parts = [run[c].slice(start, end - start).combine_chunks() for c in POSTINGS]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(p)], pa.int32()), p) for p in parts]
-            names = [pa.array([x], pa.list_(pa.string())) for x in (languages, sources)]
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *names, *lists], ["shard", "languages", "sources", "terms", "groups", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *names, *lists], ["shard", "languages", "sources", *POSTINGS])
 
 
 def _indexed(shards: int, held_counts: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Terms by language and source.  Under a source of None: the documents that hold them.
-        counted: dict[tuple[str, str | None], Counter] = defaultdict(Counter)
+        counted: dict[tuple[str, str], Counted] = defaultdict(Counted)
         held = 0
         for batch in batches:
-            texts = batch["text"].cast(pa.binary())
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts):
-                terms = terms_of(text.as_py())
-                own, documents = counted[lang, source], counted[lang, None]
-                held -= len(own) + len(documents)
-                own.update(terms)
-                documents.update(set(terms))
-                held += len(own) + len(documents)
+            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"].cast(pa.binary())):
+                held += counted[lang, source].add(terms_of(text.as_py()))
                 if held >= held_counts:
                     yield from _run(counted, shards)
                     counted.clear()
@@ -86,32 +94,36 @@ def _indexed(shards: int, held_counts: int):
 def _merged(least_documents: int):
     def merge(runs: pa.Table) -> pa.Table:
         """Frequencies of a shard's terms, from all of its runs."""
-        numbers: dict[tuple[str, str | None], int] = {}
+        numbers: dict[tuple[str, str], int] = {}
 
-        def stream(k: int) -> Iterator[tuple[bytes, int, int]]:
+        def stream(k: int) -> Iterator[tuple[bytes, int, int, int]]:
             names = zip(runs["languages"][k].as_py(), runs["sources"][k].as_py())
             number = [numbers.setdefault(name, len(numbers)) for name in names]
-            terms, groups, counts = (runs[c][k].values for c in ("terms", "groups", "counts"))
+            terms, *others = (runs[c][k].values for c in POSTINGS)
             for at in range(0, len(terms), MERGED_TOGETHER):
-                part = [x.slice(at, MERGED_TOGETHER).to_pylist() for x in (terms, groups, counts)]
-                yield from zip(part[0], [number[g] for g in part[1]], part[2])
+                groups, counts, documents = (x.slice(at, MERGED_TOGETHER).to_pylist() for x in others)
+                yield from zip(terms.slice(at, MERGED_TOGETHER).to_pylist(), [number[g] for g in groups], counts, documents)
 
-        found: list[list] = [[], [], [], []]
+        found: list[tuple] = []
         for term, postings in groupby(heapq.merge(*map(stream, range(len(runs)))), itemgetter(0)):
-            totals: dict[int, int] = defaultdict(int)
-            for _, group, count in postings:
-                totals[group] += count
-            if max(totals.values()) < least_documents:
+            by_group: dict[int, int] = {}
+            held_by: dict[int, int] = {}
+            for _, group, count, own_documents in postings:
+                by_group[group] = by_group.get(group, 0) + count
+                held_by[group] = held_by.get(group, 0) + own_documents
+            if sum(held_by.values()) < least_documents:
                 continue
-            names = list(numbers)
-            for group, documents in totals.items():
-                lang, source = names[group]
-                if source is None and documents >= least_documents:
-                    own = sorted((names[g][1], n) for g, n in totals.items() if names[g][0] == lang and names[g][1] is not None)
-                    for column, value in zip(found, (lang, term.decode("utf-8", "replace"), [s for s, _ in own], [n for _, n in own])):
-                        column.append(value)
+            names, documents = list(numbers), Counter()
+            for group, own_documents in held_by.items():
+                documents[names[group][0]] += own_documents
+            counts = {names[group]: count for group, count in by_group.items()}
+            for lang, total in documents.items():
+                if total >= least_documents:
+                    own = sorted((source, n) for (of, source), n in counts.items() if of == lang)
+                    found.append((lang, term.decode("utf-8", "replace"), *map(list, zip(*own))))
         kinds = (pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()))
-        return pa.table([pa.array(c, kind) for c, kind in zip(found, kinds)], ["lang", "term", "sources", "counts"])
+        columns = zip(*found) if found else [[]] * len(kinds)
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["lang", "term", "sources", "counts"])
 
     return merge
 
