@@ -19,6 +19,15 @@ def parent_keys(parents: DataFrame, key: str, as_name: str | None = None) -> Dat
     return parents.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
+def asked_for(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of ``stored`` that ``rows`` hold too.
+
+    Where ``rows`` are few, Spark sends their keys to the scan of ``stored``, which is then
+    not shuffled.
+    """
+    return stored.select(*key).join(rows.select(*key).distinct(), key, "left_semi")
+
+
 def keep_with_parent(child: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose ``key`` equals some parent's key (a semi join); null never matches."""
     keys = parent_keys(parents, parent_key or key, key)

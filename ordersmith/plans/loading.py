@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import normalize_email
 from ordersmith.operators.dedup import collapse_copies
-from ordersmith.operators.joins import flag_parent, parent_keys
+from ordersmith.operators.joins import asked_for, flag_parent
 from ordersmith.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, STORE_TABLE, TableSpec
 from ordersmith.sources.tables import Target, TargetLock, table_path
 
@@ -91,19 +91,21 @@ def tag_new_rows(
     """Distinct new rows of ``batch`` with ``load_issue`` (null when the row may be written).
 
     ``parents`` holds the valid parent keys (column ``spec.parent_key``);
-    ``stored_emails`` the normalised emails of stored customers (column ``email``).
+    ``stored_emails`` the normalised emails of stored customers (column ``email``).  Each
+    is first narrowed to what the batch asks for, so a small batch never shuffles all that
+    is stored.
     """
     rows = collapse_copies(_conform(batch, spec)).drop("_copies")
     key = list(spec.key)
-    new = rows.join(target.inserted(spark).select(*key), key, "left_anti").dropna(subset=key)
+    new = rows.join(asked_for(target.inserted(spark), rows, key), key, "left_anti").dropna(subset=key)
     tagged = new.withColumn("_variants", F.count("*").over(Window.partitionBy(*key)))
     issue = F.when(F.col("_variants") > 1, F.lit(CONFLICTING_ROWS))
     if parents is not None:
         fk = spec.parent_key
-        tagged = flag_parent(tagged, parent_keys(parents, fk), fk, "_has_parent")
+        tagged = flag_parent(tagged, asked_for(parents, rows, [fk]).distinct(), fk, "_has_parent")
         issue = issue.when(~F.col("_has_parent"), F.lit(MISSING_PARENT))
     if stored_emails is not None:
-        taken = stored_emails.select("email").distinct().withColumn("_taken", F.lit(True))
+        taken = asked_for(stored_emails, rows, ["email"]).distinct().withColumn("_taken", F.lit(True))
         tagged = tagged.join(taken, "email", "left").withColumn("_taken", F.coalesce(F.col("_taken"), F.lit(False)))
         issue = issue.when(F.col("_taken"), F.lit(EMAIL_TAKEN))
     return tagged.select(*spec.columns, issue.alias("load_issue"))

@@ -6,10 +6,9 @@ columns differently or carry extra ones.  The readers keep text exactly as sent:
 trimming, no null tokens beyond the empty field, and a JSON number read into a text
 column keeps its spelling.
 
-Header binding works in two steps.  The first line of every file is read (a few bytes
-per file, fetched concurrently through the cluster's file system), files are grouped
-by header, and each group is read by Spark's CSV reader with a schema named after that
-header.  The groups are then unioned by column name.
+Header binding works in two steps.  A Spark job finds the first line of every file, files
+are grouped by header, and each group is read by Spark's CSV reader with a schema named
+after that header.  The groups are then unioned by column name.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from __future__ import annotations
 import csv
 import io
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,27 +60,12 @@ def list_data_files(spark: SparkSession, root: str) -> list[str]:
     return sorted(files)
 
 
-def _first_line(spark: SparkSession, path: str, limit: int = 65536) -> str:
-    fs, hpath = _fs_and_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"), limit
-        )
-        line = reader.readLine()
-        return line or ""
-    finally:
-        stream.close()
-
-
-def read_headers(spark: SparkSession, files: list[str], threads: int = 16) -> dict[str, tuple[str, ...]]:
-    """The header columns of each CSV file, read from its first line."""
-    def header(path: str) -> tuple[str, ...]:
-        text = _first_line(spark, path).lstrip("\ufeff")
-        return tuple(next(csv.reader(io.StringIO(text)), []))
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return dict(zip(files, pool.map(header, files)))
+def read_headers(spark: SparkSession, root: str) -> dict[str, tuple[str, ...]]:
+    """The header columns of each CSV file below ``root``.  An empty file has none and is left out."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    lines = lines.select("value", F.monotonically_increasing_id().alias("at"), "_metadata.file_path", "_metadata.file_block_start")
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("line"))
+    return {r["file_path"]: tuple(next(csv.reader(io.StringIO(r["line"].lstrip("\ufeff"))), [])) for r in first.collect()}
 
 
 def landing_day(path: F.Column | str = "_file") -> F.Column:
@@ -96,7 +79,7 @@ def landing_folder_of(path: str) -> str:
     return m.group(1) if m else ""
 
 
-def read_csv_feed(spark: SparkSession, root: str, schema: T.StructType, files: list[str] | None = None,
+def read_csv_feed(spark: SparkSession, root: str, schema: T.StructType,
                   headers: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Read a daily-folder CSV feed into ``schema`` (which ends with ``landed_on``).
 
@@ -104,8 +87,7 @@ def read_csv_feed(spark: SparkSession, root: str, schema: T.StructType, files: l
     lacks reads as null.  Non-text target columns are cast from the text (``try_cast``,
     so an unreadable id is null rather than an error).
     """
-    files = files if files is not None else list_data_files(spark, root)
-    headers = headers if headers is not None else read_headers(spark, files)
+    headers = headers if headers is not None else read_headers(spark, root)
     wanted = [f for f in schema.fields if f.name != "landed_on"]
     groups: dict[tuple[str, ...], list[str]] = {}
     for path, cols in headers.items():
@@ -128,14 +110,13 @@ def read_csv_feed(spark: SparkSession, root: str, schema: T.StructType, files: l
     return result
 
 
-def check_csv_headers(spark: SparkSession, root: str, required: list[str]) -> tuple[DataFrame, list[str], dict]:
+def check_csv_headers(spark: SparkSession, root: str, required: list[str]) -> tuple[DataFrame, dict[str, tuple[str, ...]]]:
     """Judge every landing folder's headers against the required columns.
 
     Returns the report (``landed_on``, ``missing_columns``, ``extra_columns``,
-    ``accepted``), the files of accepted folders, and their headers.
+    ``accepted``), and the headers of the files in accepted folders.
     """
-    files = list_data_files(spark, root)
-    headers = read_headers(spark, files)
+    headers = read_headers(spark, root)
     per_folder: dict[str, dict[str, set]] = {}
     for path, cols in headers.items():
         day = landing_folder_of(path)
@@ -149,8 +130,7 @@ def check_csv_headers(spark: SparkSession, root: str, required: list[str]) -> tu
     report = spark.createDataFrame(rows, "day string, missing_columns string, extra_columns string, accepted boolean")
     report = report.select(F.to_date("day").alias("landed_on"), "missing_columns", "extra_columns", "accepted")
     accepted_days = {r[0] for r in rows if r[3]}
-    kept = [p for p in files if landing_folder_of(p) in accepted_days]
-    return report, kept, {p: headers[p] for p in kept}
+    return report, {path: header for path, header in headers.items() if landing_folder_of(path) in accepted_days}
 
 
 def read_jsonl_feed(spark: SparkSession, root: str, schema: T.StructType, stage_path: str) -> tuple[DataFrame, DataFrame]:
