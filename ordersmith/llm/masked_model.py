@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm.staging import staged
 from ordersmith.llm.text import WORD_PATTERN
-from ordersmith.llm.tokens import default_vocabulary, encoded_documents
+from ordersmith.llm.tokens import default_vocabulary, encoded_documents, encoder
 from ordersmith.sources.tables import table_path
 
 EDGE = 0
@@ -164,9 +164,11 @@ def subword_ids(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     @F.arrow_udf("binary")
     def numbered(ids: pa.Array) -> pa.Array:
+        encoder.cache_clear()
         return pa.array([numbers[np.frombuffer(x, "<u2")].tobytes() for x in ids.to_pylist()], pa.binary())
 
-    return texts.withColumn("ids", numbered("ids")), np.array([0, *counts["n"]], np.float64)
+    # Each round reads the numbered ids, and one Python worker a task is then enough.
+    return staged(texts.withColumn("ids", numbered("ids")), "numbered-subwords"), np.array([0, *counts["n"]], np.float64)
 
 
 def id_lists(ids: pa.Array) -> Iterator[list[np.ndarray]]:
@@ -184,6 +186,7 @@ def id_lists(ids: pa.Array) -> Iterator[list[np.ndarray]]:
 
 def learned(batches: Iterator[pa.RecordBatch], start: np.ndarray, size: int, turn: int, rounds: int) -> Iterator[pa.RecordBatch]:
     """Parameters after one round over the texts of a task, times its number of places, and that number."""
+    encoder.cache_clear()  # workers that have encoded texts hold it until then
     own, squares, seen = start.copy(), np.full(len(start), 1e-4, np.float32), 0
     for found in (x for batch in batches for x in id_lists(batch[0])):
         around = np.concatenate([contexts(ids)[turn::rounds] for ids in found])
