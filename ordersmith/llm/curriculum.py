@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersmith.llm.staging import staged
+from ordersmith.llm.staging import carries_other_columns, staged
 from ordersmith.llm.text import WORD_PATTERN
 from ordersmith.sources.tables import table_path
 
@@ -103,6 +103,7 @@ def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     return rows.orderBy("position", "doc_id")
 
 
+@carries_other_columns
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` as the mix takes them, whole and in the order of training.
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm.staging import staged
+from ordersmith.llm.staging import carries_other_columns, staged
 from ordersmith.llm.text import CACHED_WORDS, WordHashes, encoded, mixed, window_hashes
 from ordersmith.sources.tables import table_path
 
@@ -157,6 +157,7 @@ def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     return without_recurring_lines(docs).select("doc_id", "n_lines", "n_dropped_lines", "text")
 
 
+@carries_other_columns
 def documents_without_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without recurring lines; documents that lose all their words go.
 

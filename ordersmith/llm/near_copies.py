@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
-from ordersmith.llm.staging import staged
+from ordersmith.llm.staging import carries_other_columns, staged
 from ordersmith.llm.text import mixed, shingle_set
 from ordersmith.sources.tables import table_path
 
@@ -218,6 +218,7 @@ def near_copies_report(spark: SparkSession, folder: str) -> DataFrame:
     return near_copy_components(spark.read.parquet(table_path(folder, "documents")))
 
 
+@carries_other_columns
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id.
 
