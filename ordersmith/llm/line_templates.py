@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.staging import carries_other_columns, staged
-from ordersmith.llm.text import CACHED_WORDS, WordHashes, encoded, mixed, window_hashes
+from ordersmith.llm.text import CACHED_WORDS, MULTIPLIER, WordHashes, encoded, mixed
 from ordersmith.sources.tables import table_path
 
 LEADING_WORDS = 3
@@ -46,44 +46,96 @@ class FieldHashes(WordHashes):
 
 
 FIELD_HASHES = FieldHashes()
-LINE = pa.struct(
-    [("at", pa.int32()), ("leaf", pa.int64()), ("line", pa.int64()), ("new_leaf", pa.bool_()), ("new_line", pa.bool_()),
-     ("words", pa.list_(pa.int16())), ("again", pa.list_(pa.int32()))]
-)
+# Stands between lines while texts are split into words; UTF-8 has no such byte.
+LINE_END = b"\xff"
+LINE_END_HASH = np.uint64(xxhash.xxh3_64_intdigest(LINE_END))
+# Bytes of text that are parsed at once; a longer text is parsed alone.
+PARSED_BYTES = 4_000_000
 LINE_DDL = "struct<at: int, leaf: long, line: long, new_leaf: boolean, new_line: boolean, words: array<short>, again: array<int>>"
 
 
-def parsed_lines(text: str | None) -> list[dict]:
-    """Number, leaf, hash and words of each line that has words, and whether the text has its leaf and line for the first time.
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive ``values`` as lists of the given sizes."""
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, values if isinstance(values, pa.Array) else pa.array(values))
 
-    ``again`` has the places of a new line whose word another line of the text has there, in the same leaf.
+
+def _first_ones(keys: np.ndarray) -> np.ndarray:
+    """Whether each key is the first of its kind."""
+    first = np.zeros(len(keys), bool)
+    first[np.unique(keys, return_index=True)[1]] = True
+    return first
+
+
+def parsed_lines(texts: list[bytes]) -> pa.Array:
+    """For each text a list of its lines that have words: number, leaf, hash and words of the line.
+
+    ``new_leaf`` and ``new_line`` tell whether the text has them for the first time.
+    ``again`` has the places of a new line whose word another line of the text has there,
+    in the same leaf.
     """
-    found, leaves, lines = [], {}, set()
-    for at, raw in enumerate(encoded(text).split(b"\n")):
-        words = raw.split()
-        if not words:
-            continue
-        hashes = FIELD_HASHES.of(words)
-        fields = hashes == np.uint64(FIELD)
-        if len(words) < LEAST_WORDS or fields.all():
-            leaf = line = xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
-            values = np.ones(1, np.int16)
-        else:
-            leaf = int(window_hashes(hashes[:LEADING_WORDS] + np.uint64(len(words)), LEADING_WORDS).view(np.int64)[0])
-            line = int(xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63)
-            values = np.where(fields, FIELD_WORD, np.maximum(mixed(hashes).astype(np.uint16), 1)).astype(np.uint16).view(np.int16)
-        new_leaf, new_line, again = leaf not in leaves, line not in lines, []
-        if new_leaf:
-            leaves[leaf] = values
-        elif new_line:
-            if not isinstance(leaves[leaf], set):
-                leaves[leaf] = set(enumerate(leaves[leaf].tolist()))
-            own = set(enumerate(values.tolist()))
-            again = [place for place, _ in own & leaves[leaf]]
-            leaves[leaf] |= own
-        found.append({"at": at, "leaf": leaf, "line": line, "new_leaf": new_leaf, "new_line": new_line, "words": values, "again": again})
-        lines.add(line)
-    return found
+    words = b"\n".join(texts).replace(b"\n", b" " + LINE_END + b" ").split() + [LINE_END]
+    hashes = FIELD_HASHES.of(words)
+    is_end = hashes == LINE_END_HASH
+    ends = np.flatnonzero(is_end)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    n_lines = np.array([x.count(b"\n") + 1 for x in texts])
+    text = np.repeat(np.arange(len(texts)), n_lines)
+    at = np.arange(len(text)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+    filled = ends > starts
+    text, at, starts, ends = text[filled], at[filled], starts[filled], ends[filled]
+
+    # All words without the line ends, and the line and the place in it of each.
+    hashes, sizes = hashes[~is_end], ends - starts
+    first_words = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(hashes)) - first_words[owner]
+    fields = hashes == np.uint64(FIELD)
+    literal = (sizes < LEAST_WORDS) | (np.bincount(owner, ~fields, len(sizes)) == 0)
+
+    leaf, line = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
+    whole = [xxhash.xxh3_64_intdigest(b" ".join(words[starts[k] : ends[k]])) for k in np.flatnonzero(literal)]
+    leaf[literal] = line[literal] = np.array(whole, np.uint64)
+    for k in range(LEADING_WORDS):
+        leaf[~literal] = leaf[~literal] * MULTIPLIER + hashes[first_words[~literal] + k] + sizes[~literal].astype(np.uint64)
+    leaf[~literal] = mixed(leaf[~literal])
+    if len(sizes):
+        placed = np.add.reduceat(mixed(hashes + mixed(place.astype(np.uint64) + np.uint64(1))), first_words)
+        line[~literal] = mixed(placed[~literal])
+
+    # A literal line counts as one word.
+    values = np.where(fields, FIELD_WORD, np.maximum(mixed(hashes).astype(np.uint16), 1)).astype(np.uint16)
+    stays = ~literal[owner] | (place == 0)
+    owner, place, values = owner[stays], place[stays], np.where(literal[owner], 1, values)[stays].astype(np.uint16)
+    in_text = mixed(text.astype(np.uint64) + np.uint64(1))
+    text_leaf, new_line = mixed(leaf ^ in_text), _first_ones(line ^ in_text)
+    # Only where a text has several different lines of a leaf can a word come again.
+    _, kind, lines_of_kind = np.unique(text_leaf[new_line], return_inverse=True, return_counts=True)
+    several = new_line.copy()
+    several[new_line] = lines_of_kind[kind] > 1
+    new = np.flatnonzero(several[owner])
+    seen = mixed(text_leaf[owner[new]] + place[new].astype(np.uint64) * np.uint64(2**16) + values[new])
+    again = new[~_first_ones(seen)]
+
+    columns = {
+        "at": pa.array(at.astype(np.int32)), "leaf": pa.array(leaf.view(np.int64)), "line": pa.array(line.view(np.int64)),
+        "new_leaf": pa.array(_first_ones(text_leaf)), "new_line": pa.array(new_line),
+        "words": _lists(values.view(np.int16), np.bincount(owner, minlength=len(sizes))),
+        "again": _lists(place[again].astype(np.int32), np.bincount(owner[again], minlength=len(sizes))),
+    }
+    return _lists(pa.StructArray.from_arrays(list(columns.values()), list(columns)), np.bincount(text, minlength=len(texts)))
+
+
+def in_portions(texts: list[str | None], size: int = PARSED_BYTES) -> Iterator[list[bytes]]:
+    """The texts in order as UTF-8, in lists of about ``size`` bytes; one list at least."""
+    portion, held = [], 0
+    for text in map(encoded, texts):
+        if portion and held + len(text) > size:
+            yield portion
+            portion, held = [], 0
+        portion.append(text)
+        held += len(text)
+    yield portion
 
 
 def line_templates(kinds: DataFrame, again: DataFrame, least: int) -> DataFrame:
@@ -117,11 +169,12 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     @F.arrow_udf(f"array<{LINE_DDL}>")
     def lines(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array([parsed_lines(x) for x in batch.to_pylist()], pa.list_(LINE))
+            yield pa.concat_arrays([parsed_lines(x) for x in in_portions(batch.to_pylist())])
 
     rows = docs.filter("doc_id is not null").select("doc_id", F.explode(lines("text")).alias("l")).select("doc_id", "l.*")
     rows = staged(rows, "lines")
-    leaves = rows.filter("new_leaf").groupBy("leaf").count().filter(F.col("count") >= least).select("leaf")
+    # Written first, so that the join can split a leaf with very many lines.
+    leaves = staged(rows.filter("new_leaf").groupBy("leaf").count().filter(F.col("count") >= least).select("leaf"), "recurring-leaves")
     rows = staged(rows.join(leaves, "leaf", "left_semi"), "lines-in-recurring-leaves")
 
     kinds = rows.groupBy("leaf", "line").agg(F.sum(F.col("new_line").cast("long")).alias("docs"), F.first("words").alias("words"))
@@ -143,7 +196,8 @@ def without_recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> Da
     Null texts stay null and have no lines; rows without a doc_id keep their text.
     """
     dropped = recurring_lines(docs, least).withColumnRenamed("doc_id", "_doc_id")
-    rows = docs.join(dropped, docs["doc_id"] == dropped["_doc_id"], "left")
+    # The dropped lines grow with the documents, so they are never broadcast.
+    rows = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["_doc_id"], "left")
     lines = F.split("text", "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, at: ~F.array_contains("dropped", at)), "\n")
     counts = F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped_lines")
