@@ -27,7 +27,7 @@ from ordersmith.functions import normalize_email
 from ordersmith.operators.dedup import collapse_copies
 from ordersmith.operators.joins import asked_for, flag_parent
 from ordersmith.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, STORE_TABLE, TableSpec
-from ordersmith.sources.tables import Target, TargetLock, table_path
+from ordersmith.sources.tables import ReplacedTable, Target, TargetLock, table_path
 
 # Why a new row is refused by a load.
 CONFLICTING_ROWS = "conflicting_rows"
@@ -166,8 +166,8 @@ def record_load(spark: SparkSession, work_dir: str, table: str, written: int, re
 
 
 def quarantine_load_violations(staged: DataFrame, path: str) -> None:
-    """Keep the rows a load refused, whole, with the reason."""
-    staged.where(F.col("load_issue").isNotNull()).write.mode("append").parquet(path)
+    """Keep the rows a load refused, whole, with the reason; they replace those of an earlier try."""
+    ReplacedTable(path).replace(staged.where(F.col("load_issue").isNotNull()))
 
 
 def written_rows(staged: DataFrame) -> DataFrame:

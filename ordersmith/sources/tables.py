@@ -5,6 +5,9 @@ snapshot folders (for example the rows an earlier system loaded); reading the ta
 reads the snapshots and the appended files together, so a load never copies what is
 already stored.
 
+All that loads have added can also be restated: the rows are written anew to a folder of
+their own, which readers and later loads use from the moment it is complete.
+
 Stored rows change without being rewritten: a change is a small row of its own, with the
 key, a version and the new values, and reading the target takes the latest version of
 each key.  Changes written together become visible together, because readers only look at
@@ -85,10 +88,19 @@ class Target:
             spark.createDataFrame([], self.schema).write.mode("append").parquet(self.path)
         return self
 
+    def append_folder(self, spark: SparkSession) -> str:
+        """The folder that loads append to: ``path``, or the latest restatement."""
+        return (complete_writes(spark, f"{self.path}_restated") or [self.path])[-1]
+
+    def appended(self, spark: SparkSession) -> DataFrame:
+        """The rows that loads have added, without the snapshots."""
+        self.ensure(spark)
+        return spark.read.schema(self.schema).parquet(self.append_folder(spark))
+
     def inserted(self, spark: SparkSession) -> DataFrame:
         """The rows as they were inserted: enough for keys, and for columns that never change."""
         self.ensure(spark)
-        return spark.read.schema(self.schema).parquet(*self.snapshots, self.path)
+        return spark.read.schema(self.schema).parquet(*self.snapshots, self.append_folder(spark))
 
     def latest_changes(self, spark: SparkSession) -> DataFrame | None:
         """The latest change of each changed row: its key, ``version`` and ``changed`` values.
@@ -111,7 +123,11 @@ class Target:
         return rows.join(changes, list(self.key), "left").withColumns(now).select(*self.schema.names)
 
     def append(self, df: DataFrame) -> None:
-        df.select(*self.schema.names).write.mode("append").parquet(self.path)
+        df.select(*self.schema.names).write.mode("append").parquet(self.append_folder(df.sparkSession))
+
+    def restate(self, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of all that loads have added; snapshots stay."""
+        ReplacedTable(f"{self.path}_restated").replace(rows.select(*self.schema.names))
 
     def change(self, changes: DataFrame) -> None:
         """Change stored rows: ``changes`` has their key, a comparable ``version`` and the struct ``changed``."""
