@@ -67,9 +67,9 @@ def _binary(rows: np.ndarray) -> pa.Array:
 def equal_neighbours(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Of suffixes sorted by head and document, those whose head another document has too.
 
-    Neighbours may stand in another task.  So suffixes with the first or last head of a
-    task come with their head, for a comparison between tasks; some come twice.  Memory
-    holds a batch, and the suffixes of one document with one head.
+    Neighbours may stand in another task.  So the first and the last head of a task come
+    along for a comparison between tasks, with the suffixes that are still undecided; some
+    come twice.  Memory holds a batch, and the suffixes of one document with one head.
     """
     held = first = kind = None
 
@@ -86,14 +86,20 @@ def equal_neighbours(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
         first = heads[0] if first is None else first
         starts = np.concatenate([[0], np.flatnonzero((heads[1:] != heads[:-1]).any(axis=1)) + 1])
         sizes = np.diff(np.append(starts, len(heads)))
-        several, is_first = docs[starts] != docs[starts + sizes - 1], (heads[starts] == first).all(axis=1)
-        stays, is_first = np.repeat(several | is_first, sizes), np.repeat(is_first, sizes)
-        shown = _binary(heads[stays]).to_pylist() if is_first.any() else []
-        shown = [x if own else None for x, own in zip(shown, is_first[stays])] or [None] * int(stays.sum())
-        yield rows(pa.array(shown, pa.binary()), docs[stays], places[stays])
-        # The first and the last suffix tell enough of a head that several documents have.
-        last = [starts[-1], len(heads) - 1] if several[-1] else slice(starts[-1], None)
-        held = heads[last], docs[last], places[last]
+        several = docs[starts] != docs[starts + sizes - 1]
+        found = np.repeat(several, sizes)
+        yield rows(pa.nulls(int(found.sum()), pa.binary()), docs[found], places[found])
+
+        def evidence(run: int) -> list[np.ndarray]:
+            """All suffixes of a head that one document has so far; the first and the last tell enough of others."""
+            end = starts[run] + sizes[run]
+            at = [starts[run], end - 1] if several[run] else slice(starts[run], end)
+            return [heads[at], docs[at], places[at]]
+
+        if (heads[0] == first).all():
+            own = evidence(0)
+            yield rows(_binary(own[0]), *own[1:])
+        held = evidence(-1)
     if held:
         yield rows(_binary(held[0]), *held[1:])
 
