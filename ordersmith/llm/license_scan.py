@@ -21,6 +21,7 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -67,6 +68,7 @@ class Notices:
     notices: list[tuple[str, str]]
     sizes: dict[tuple[int, int], tuple[np.ndarray, dict[int, set[int]]]] = field(default_factory=dict)
     sets: list[np.ndarray] = field(default_factory=list)
+    versions: list[np.ndarray] = field(default_factory=list)
     likely: np.ndarray = field(default_factory=lambda: np.zeros(2**16, bool))
 
     def __post_init__(self):
@@ -76,6 +78,7 @@ class Notices:
             words = min(SHINGLE_WORDS, len(hashes))
             shingles = window_hashes(hashes, words)
             self.sets.append(np.unique(shingles))
+            self.versions.append(plain_hashes(" ".join(w for w in text.split() if any(c.isdigit() for c in w))))
             self.likely[shingles & np.uint64(2**16 - 1)] = True
             for key in band_keys(shingles, len(shingles), len(shingles))[0].tolist():
                 found[words, len(shingles)][key].add(k)
@@ -106,6 +109,9 @@ class Notices:
                         if contained < LEAST_CONTAINED_PERCENT:
                             continue
                         at = first + start + int(np.flatnonzero(np.isin(here, self.sets[k]))[0])
+                        # Another version of a licence shares most shingles, so its number must be there.
+                        if not np.isin(self.versions[k], hashes[at : at + size + words - 1]).all():
+                            continue
                         if contained > best.get((k, at), (0,))[0]:
                             best[k, at] = contained, size + words - 1
         found, end = [], {}
@@ -121,7 +127,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
 
     ``notices``: pairs of a licence and the text of a notice, NOTICES by default.
     ``contained`` is the percentage of the notice's word shingles that the text has there,
-    LEAST_CONTAINED_PERCENT at least.  Null and empty texts have none; rows with a null id
+    LEAST_CONTAINED_PERCENT at least; words with digits, such as versions, must be there too.  Null and empty texts have none; rows with a null id
     and repeated rows are scanned like any other.
     """
     known = Notices(notices or NOTICES)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from ordersmith.llm import masked_model
 from ordersmith.llm.boosted_trees import fit_trees
 from ordersmith.llm.curriculum import mixed_documents, mixed_sizes
-from ordersmith.llm.license_scan import license_notices
+from ordersmith.llm.license_scan import NOTICES, Notices, license_notices
 from ordersmith.llm.line_templates import without_recurring_lines
 from ordersmith.llm.masked_model import subword_ids, text_scores
 from ordersmith.llm.near_vectors import near_vector_components
@@ -121,6 +121,13 @@ def test_licence_notices(spark):
     assert [tuple(r) for r in license_notices(made_up(spark, texts)).orderBy("doc_id").collect()] == [(0, "MIT", 2, 5, 100), (1, "proprietary", 0, 3, 100)]
 
 
+@pytest.mark.parametrize("version", ["2", "3"])
+def test_versions_of_a_licence_are_told_apart(version):
+    text = f"Notes. This work is licensed under the GNU General Public License, version {version}. More notes follow here."
+    assert [n["license"] for n in Notices(NOTICES).scan(text)] == [f"GPL-{version}.0"]
+    assert not Notices(NOTICES).scan(text.replace(f"version {version}", "version 7"))
+
+
 def test_recurring_line_templates_keep_their_first_line(spark):
     texts = [f"own text number {'x' * k} here\nUser u{k} logged in at {k}:00 today" for k in range(12)] + [None, "short"]
     rows = without_recurring_lines(made_up(spark, texts)).orderBy("doc_id").collect()
