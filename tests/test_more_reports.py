@@ -20,6 +20,16 @@ def test_matches_reference(spark, data_dir, job, sql, scale):
     assert assert_same(job(spark, f"{data_dir}/{scale}"), f"{data_dir}/{scale}", sql) > 0
 
 
+def optimized_plan(capsys, df):
+    df.explain(True)
+    return capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+
+
+def test_cube_keeps_no_row_per_order_and_subtotal(spark, sf001, capsys):
+    expands = [line for line in optimized_plan(capsys, sales.sales_cube_report(spark, sf001)).splitlines() if "Expand" in line]
+    assert expands and not any("order_id" in line or "customer_id" in line for line in expands)
+
+
 def test_status_may_return_as_a_new_period(spark):
     day = [dt.date(2024, 5, d) for d in range(1, 6)]
     stored = spark.createDataFrame([(1, "placed"), (2, "placed")], "order_id long, status string")
