@@ -20,7 +20,7 @@ from ordersmith.functions import (
     strip_white_space,
 )
 from ordersmith.operators.constraints import breaking_rows, count_per_column, missing_value_counts, repeated_keys
-from ordersmith.operators.joins import missing_parent, parent_keys
+from ordersmith.operators.joins import missing_parent
 from ordersmith.plans.cleaning import judge_customers, kept_customers
 from ordersmith.plans.sql_expressions import (
     NORMALIZED_EMAIL_SQL_EXPR,
@@ -128,12 +128,9 @@ def unique_email_conflicts(batch: DataFrame, store: DataFrame) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Feed orders and lines whose parent is neither stored nor anywhere in the feeds."""
-    customers = parent_keys(read_table(spark, folder, "customer_store"), "customer_id").unionByName(
-        parent_keys(read_table(spark, folder, "customer_rows"), "customer_id")
-    )
-    orders_known = parent_keys(read_table(spark, folder, "order_store"), "order_id").unionByName(
-        parent_keys(read_table(spark, folder, "order_rows"), "order_id")
-    )
+    # Repeated keys are dropped once, in the join, so a task holds one set of keys and not one per source.
+    customers = _union([read_table(spark, folder, t).select("customer_id") for t in ("customer_store", "customer_rows")])
+    orders_known = _union([read_table(spark, folder, t).select("order_id") for t in ("order_store", "order_rows")])
     orders = missing_parent(read_table(spark, folder, "order_rows").select("order_id", "customer_id"), customers, "customer_id")
     items = missing_parent(
         read_table(spark, folder, "order_item_rows").select("order_id", "line_no"), orders_known, "order_id"

@@ -22,3 +22,9 @@ CASES = [
 def test_checks_match_reference(spark, data_dir, job, sql, scale):
     folder = f"{data_dir}/{scale}"
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_foreign_keys_keep_one_set_of_keys_per_parent(spark, sf001, capsys):
+    checks.foreign_key_check(spark, sf001).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("Aggregate") == 2
