@@ -18,13 +18,21 @@ def column_forms(rows: DataFrame) -> DataFrame:
     A form has a 9 for each digit, and one A or a for each run of capital or small letters
     from A to Z.  Null has no form; empty text has one.
     """
-    texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, StringType)]
-    values = rows.select("landed_on", F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts])))
+    return reduce(DataFrame.unionByName, [_forms_of(rows, f.name) for f in rows.schema.fields if isinstance(f.dataType, StringType)])
+
+
+def _forms_of(rows: DataFrame, column: str) -> DataFrame:
+    """The forms of one column.
+
+    The smallest text per form is found by sorting, so each column has tasks of its own,
+    which sort no other column's values.
+    """
+    values = rows.select("landed_on", F.col(column).alias("value")).where("value is not null")
     form = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[A-Z]+", "A"), "[a-z]+", "a")
-    return values.where("value is not null").groupBy("column_name", form.alias("form")).agg(
+    return values.groupBy(form.alias("form")).agg(
         F.count("*").alias("rows"), F.min("value").alias("example"),
         F.min("landed_on").alias("first_landed_on"), F.max("landed_on").alias("last_landed_on"),
-    )
+    ).select(F.lit(column).alias("column_name"), "*")
 
 
 def feed_forms_report(spark: SparkSession, folder: str) -> DataFrame:

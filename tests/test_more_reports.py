@@ -30,6 +30,12 @@ def test_cube_keeps_no_row_per_order_and_subtotal(spark, sf001, capsys):
     assert expands and not any("order_id" in line or "customer_id" in line for line in expands)
 
 
+def test_each_column_is_sorted_apart_for_its_forms(spark, capsys):
+    rows = spark.createDataFrame([("x", "y")], "v string, w string").selectExpr("v", "w", "date'2024-05-01' AS landed_on")
+    plan = optimized_plan(capsys, formats.column_forms(rows))
+    assert plan.count("Aggregate") == 2 and "Generate" not in plan
+
+
 def test_status_may_return_as_a_new_period(spark):
     day = [dt.date(2024, 5, d) for d in range(1, 6)]
     stored = spark.createDataFrame([(1, "placed"), (2, "placed")], "order_id long, status string")
