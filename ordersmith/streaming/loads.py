@@ -125,22 +125,26 @@ def _place(fresh: DataFrame, arrived: DataFrame, stored: DataFrame, stored_paren
     """Accept rows with a known parent, and earlier ones whose parent is new; let the others wait.
 
     ``arrived`` holds the parent keys of this micro-batch.  Stored keys and known parents
-    are narrowed to those at hand first, so a small micro-batch never shuffles them.
+    are narrowed to those at hand first, so a small micro-batch never shuffles them.  Both
+    are kept while the batch lasts, so a large one shuffles what is stored once and not for
+    every table that it writes.
     """
     spark, key, parent = fresh.sparkSession, list(spec.key), spec.parent_key
     columns, parents = fresh.columns, T.StructType([spec.schema[spec.parent_key]])
     taken = stored.select(*key).join(fresh.select(*key).distinct(), key, "left_semi")
-    fresh = fresh.join(taken, key, "left_anti")
+    fresh = fresh.join(taken, key, "left_anti").persist()
 
     now = _write_batch(arrived.select(parent).where(F.col(parent).isNotNull()).distinct(), f"{out_dir}/parents", batch_id)
     before = stored_parents.select(parent).unionByName(_batches(spark, f"{out_dir}/parents", parents, batch_id))
-    before = before.join(fresh.select(parent).unionByName(now).distinct(), parent, "left_semi").distinct()
+    before = before.join(fresh.select(parent).unionByName(now).distinct(), parent, "left_semi").distinct().persist()
     known = before.unionByName(now)
     waiting = _batches(spark, f"{out_dir}/waiting", fresh.select(*columns).schema, batch_id)
     released = waiting.join(now.join(before, parent, "left_anti"), parent, "left_semi")
     accepted = fresh.join(known, parent, "left_semi").unionByName(released)
     _write_batch(fresh.join(known, parent, "left_anti").select(*columns), f"{out_dir}/waiting", batch_id)
     _write_batch(accepted.select(*columns), f"{out_dir}/accepted", batch_id)
+    before.unpersist()
+    fresh.unpersist()
 
 
 def _set_aside(batch: DataFrame, sent: dict[str, str], out_dir: str, batch_id: int) -> DataFrame:
