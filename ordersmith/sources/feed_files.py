@@ -61,11 +61,17 @@ def list_data_files(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_headers(spark: SparkSession, root: str) -> dict[str, tuple[str, ...]]:
-    """The header columns of each CSV file below ``root``.  An empty file has none and is left out."""
+    """The header columns of each CSV file below ``root``.  An empty file has none and is left out.
+
+    The places of the first lines are found before their text is fetched, because an
+    aggregate over text would sort all lines of all files.
+    """
     lines = spark.read.option("recursiveFileLookup", "true").text(root)
     lines = lines.select("value", F.monotonically_increasing_id().alias("at"), "_metadata.file_path", "_metadata.file_block_start")
-    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("line"))
-    return {r["file_path"]: tuple(next(csv.reader(io.StringIO(r["line"].lstrip("\ufeff"))), [])) for r in first.collect()}
+    lines = lines.where("file_block_start = 0")
+    first = lines.groupBy("file_path").agg(F.min("at").alias("at"))
+    found = lines.join(F.broadcast(first), ["file_path", "at"]).select("file_path", "value").collect()
+    return {r["file_path"]: tuple(next(csv.reader(io.StringIO(r["value"].lstrip("\ufeff"))), [])) for r in found}
 
 
 def landing_day(path: F.Column | str = "_file") -> F.Column:
