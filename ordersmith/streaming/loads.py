@@ -114,9 +114,13 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch's rows to its own folder and read them back."""
+    """Write a micro-batch's rows to its own folder and read them back.
+
+    There are at most as many files as tasks run at once.  Streams that follow a folder take
+    a number of files at a time, so each file more would mean more of their micro-batches.
+    """
     path = f"{folder}/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from ordersmith.schema import CUSTOMER_ROWS, ORDER_ITEM_ROWS, ORDER_ITEMS, ORDER_ROWS, ORDERS
 from ordersmith.session import new_work_dir
+from ordersmith.sources.feed_files import list_data_files
 from ordersmith.streaming import loads
 
 DAY_1, DAY_2 = date(2024, 3, 1), date(2024, 3, 2)
@@ -113,3 +114,12 @@ def test_rows_that_break_a_rule_are_set_aside_whole_and_once(spark):
     assert len({r[-1] for r in rejected[:4]}) == 1 and rejected[4][-1] > rejected[0][-1]
     rejected = found(loads.rejected_items, "items")
     assert [(r[:-2], r[-2]) for r in rejected] == [(lines[2], "invalid_value"), (lines[0], "non_positive_value"), (lines[1], "unknown_order")]
+
+
+def test_a_micro_batch_writes_no_more_files_than_tasks_run_at_once(spark):
+    streams = Streams(spark)
+    # Made-up orders, dealt out to many more tasks than run at once.
+    rows = spark.range(200).selectExpr("id as order_id", "50L as customer_id").repartition(40)
+    loads._write_batch(rows, f"{streams.work}/out/many", 0)
+    assert len(list_data_files(spark, f"{streams.work}/out/many")) <= spark.sparkContext.defaultParallelism
+    assert loads._batches(spark, f"{streams.work}/out/many", rows.schema).count() == 200
