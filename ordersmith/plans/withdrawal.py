@@ -19,6 +19,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.plans.cleaning import judged_rows
 from ordersmith.plans.job import TARGET_OF, feeds_from_tables, load_feeds
 from ordersmith.plans.loading import LOAD_CHAIN_SQL, Targets, quarantine_load_violations, stage
 from ordersmith.session import new_work_dir
@@ -42,7 +43,8 @@ def withdraw_landing_day(spark: SparkSession, feeds: dict[str, DataFrame], day:
     """Leave ``targets`` as if nothing had landed on ``day``; one row per row removed or added.
 
     ``feeds`` are all feeds that were loaded so far, and ``loaded_run`` is the work folder
-    of the load, whose quarantine changes in the same way.  Rows without a landing day
+    of the load, whose quarantine changes in the same way.  Orders and lines may be given as
+    that load judged them, so that their texts aren't read again.  Rows without a landing day
     stay.  Withdrawing a day again changes nothing.
     """
     with ExitStack() as stack:
@@ -70,6 +72,7 @@ def withdraw_landing_day_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "withdrawal")
     targets, feeds = Targets.at(f"{work}/targets", snapshots_folder=folder), feeds_from_tables(spark, folder)
     load_feeds(spark, feeds, targets, f"{work}/load")
+    feeds |= {table: judged_rows(spark, f"{work}/load", table) for table in ("order_rows", "order_item_rows")}
     return withdraw_landing_day(spark, feeds, FAULTY_DAY, targets, f"{work}/load", f"{work}/withdrawal")
 
 
