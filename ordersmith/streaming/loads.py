@@ -141,12 +141,14 @@ def _place(fresh: DataFrame, arrived: DataFrame, stored: DataFrame, stored_paren
     now = _write_batch(arrived.select(parent).where(F.col(parent).isNotNull()).distinct(), f"{out_dir}/parents", batch_id)
     before = stored_parents.select(parent).unionByName(_batches(spark, f"{out_dir}/parents", parents, batch_id))
     before = before.join(fresh.select(parent).unionByName(now).distinct(), parent, "left_semi").distinct().persist()
-    known = before.unionByName(now)
+    known = before.unionByName(now).distinct().withColumn("is_known", F.lit(True))
+    placed = fresh.join(known, parent, "left").persist()
     waiting = _batches(spark, f"{out_dir}/waiting", fresh.select(*columns).schema, batch_id)
     released = waiting.join(now.join(before, parent, "left_anti"), parent, "left_semi")
-    accepted = fresh.join(known, parent, "left_semi").unionByName(released)
-    _write_batch(fresh.join(known, parent, "left_anti").select(*columns), f"{out_dir}/waiting", batch_id)
-    _write_batch(accepted.select(*columns), f"{out_dir}/accepted", batch_id)
+    _write_batch(placed.where("is_known is null").select(*columns), f"{out_dir}/waiting", batch_id)
+    accepted = placed.where("is_known").select(*columns).unionByName(released.select(*columns))
+    _write_batch(accepted, f"{out_dir}/accepted", batch_id)
+    placed.unpersist()
     before.unpersist()
     fresh.unpersist()
 
