@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
+from ordersmith.llm.key_filter import KeyFilter
 from ordersmith.llm.staging import carries_other_columns, staged
 from ordersmith.llm.text import mixed, shingle_set
 from ordersmith.sources.tables import table_path
@@ -183,10 +184,6 @@ def near_copy_components(
     def summary(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from _summaries(texts, words, percent)
 
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return _lists([shingle_set(x, words) for x in texts.to_pylist()])
-
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     all_sets = staged(docs.select("id", summary("text").alias("s")).select("id", "s.*"), "shingle-summaries")
     real = all_sets.filter("id is not null and n > 0")
@@ -203,8 +200,16 @@ def near_copy_components(
     counts = shared.groupBy("short").count().join(distinct.withColumn("short", short), "short")
     likely = counts.filter(100 * F.col("count") >= EXTRA_PERCENT * F.col("n") * F.col("copies")).select("id", "n")
     small = distinct.filter(F.col("n") <= boundary).select("id", "n")
-    wanted = staged(likely.union(small).distinct(), "likely-sets")
-    sets = staged(docs.join(wanted, "id").select("id", "n", shingles("text").alias("shingles")), "shingle-sets")
+    wanted = KeyFilter(staged(likely.union(small).select("id").distinct(), "likely-sets"), "id")
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array, places: pa.Array) -> pa.Array:
+        held = wanted.holds(places.flatten().to_numpy())
+        return _lists([shingle_set(x.as_py() if here else None, words) for x, here in zip(texts, held)])
+
+    # The few other documents that the filter lets through are compared like the wanted ones.
+    sets = staged(docs.filter("id is not null").select("id", shingles("text", wanted.places("id")).alias("shingles")), "shingle-sets")
+    sets = sets.filter(F.size("shingles") > 0).select("id", F.size("shingles").cast("long").alias("n"), "shingles")
 
     links = _small_links(sets.filter(F.col("n") <= boundary), percent).union(_large_links(sets.filter(large), percent))
     found = connected_components(links).withColumnRenamed("node", "id")

@@ -2,6 +2,10 @@
 
 import random
 
+import numpy as np
+
+from ordersmith.llm import near_copies
+from ordersmith.llm.key_filter import KeyFilter
 from ordersmith.llm.near_copies import near_copy_components, without_near_copies
 
 
@@ -49,3 +53,28 @@ def test_one_of_each_group_stays_and_odd_rows_have_a_result(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id or -1 for r in without_near_copies(spark, docs, "").collect()) == [-1, 2, 7]
     assert near_copy_components(docs.limit(0)).count() == 0
+
+
+def test_texts_are_not_shuffled(spark, monkeypatch, capsys):
+    plans = {}
+
+    def staged(df, label):
+        df.explain()
+        plans[label] = capsys.readouterr().out
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(near_copies, "staged", staged)
+    docs = spark.createDataFrame([(k, f"{k % 3} " * 30) for k in range(9)], "doc_id long, text string")
+    near_copy_components(docs)
+    assert "ArrowEvalPython" in plans["shingle-sets"]
+    assert "Exchange" not in plans["shingle-sets"] and "Join" not in plans["shingle-sets"]
+
+
+def test_key_filter_keeps_its_keys_and_few_others(spark):
+    ids = spark.range(-20_000, 20_000)
+    wanted = KeyFilter(ids.filter("id % 4 = 0"), "id")
+    rows = ids.select("id", wanted.places("id").alias("places")).toPandas()
+    held = wanted.holds(np.concatenate(rows["places"].to_list()))
+    assert held[rows["id"] % 4 == 0].all() and held[rows["id"] % 4 != 0].mean() < 0.02
+    nothing = KeyFilter(ids.limit(0), "id")
+    assert not nothing.holds(np.arange(3)).any()
