@@ -8,8 +8,8 @@ sum of the log-probabilities of all its subwords.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from math import ceil, sqrt
+from functools import lru_cache, partial
+from math import ceil, prod, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -47,15 +47,20 @@ def shapes(size: int) -> dict[str, tuple[int, ...]]:
     }
 
 
-def unpacked(values: np.ndarray, size: int) -> dict[str, np.ndarray]:
-    """Views of one flat array of parameters."""
-    found, start = {}, 0
+@lru_cache
+def _layout(size: int) -> list[tuple[str, slice, tuple[int, ...]]]:
+    found, start = [], 0
     for k, shape in shapes(size).items():
-        end = start + int(np.prod(shape))
-        found[k], start = values[start:end].reshape(shape), end
+        found.append((k, slice(start, start + prod(shape)), shape))
+        start += prod(shape)
     return found
 
 
+def unpacked(values: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """Views of one flat array of parameters."""
+    return {k: values[at].reshape(shape) for k, at, shape in _layout(size)}
+
+
 def first_parameters(counts: np.ndarray) -> np.ndarray:
     """Random weights, and biases that predict each id as often as ``counts`` has it."""
     rng, size = np.random.default_rng(0), group_size(len(counts))
@@ -69,10 +74,19 @@ def first_parameters(counts: np.ndarray) -> np.ndarray:
     return values
 
 
-def contexts(ids: np.ndarray) -> np.ndarray:
-    """The SIDE ids before and after each place, EDGE beyond the text."""
-    padded = np.pad(ids, SIDE, constant_values=EDGE)
-    return np.stack([padded[k : k + len(ids)] for k in range(2 * SIDE + 1) if k != SIDE], axis=1)
+def laid_out(texts: list[np.ndarray], turn: int = 0, rounds: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in a row with SIDE times EDGE around each, and where in it every ``rounds``-th place of each text is."""
+    edge, parts, places, start = np.full(SIDE, EDGE, "<u2"), [], [], SIDE
+    for ids in texts:
+        parts += [edge, ids]
+        places.append(np.arange(start + turn, start + len(ids), rounds))
+        start += len(ids) + SIDE
+    return np.concatenate([*parts, edge]), np.concatenate(places)
+
+
+def contexts(row: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The SIDE ids before and after each of ``places``."""
+    return row.take(places[:, None] + [k for k in range(-SIDE, SIDE + 1) if k])
 
 
 def _softmax(x: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -84,17 +98,23 @@ def _softmax(x: np.ndarray, bias: np.ndarray) -> np.ndarray:
     return x
 
 
-def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of ``rows`` to the row of ``total`` that ``at`` names."""
-    order = np.argsort(at, kind="stable")
+def _summed_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different number in ``at``, and the sum of its ``rows``."""
+    order = np.argsort(at.astype("<u2"), kind="stable")  # two bytes are sorted in one pass
     at = at[order]
-    starts = np.flatnonzero(np.diff(at, prepend=-1))
-    total[at[starts]] += np.add.reduceat(rows[order], starts, axis=0)
+    starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    return at[starts], np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
+
+
+def _step(values: np.ndarray, squares: np.ndarray, slopes: np.ndarray, at: np.ndarray | slice = slice(None)) -> None:
+    """An Adagrad step of the rows ``at``; the slopes of all others are 0, which would not move them."""
+    squares[at] += slopes**2
+    values[at] -= RATE * slopes / np.sqrt(squares[at] + 1e-8)
 
 
 def predicted(p: dict[str, np.ndarray], around: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """(input, hidden, probabilities of groups, of members in the word's own group) for each row of contexts."""
-    x = p["embedding"][around].reshape(len(around), -1)
+    x = p["embedding"].take(around, axis=0, mode="clip").reshape(len(around), -1)
     hidden = np.tanh(x @ p["hidden"] + p["hidden_bias"])
     group = _softmax(hidden @ p["group"], p["group_bias"])
     return x, hidden, group, _softmax(hidden @ p["member"], p["member_bias"][ids // len(p["member_bias"])])
@@ -105,10 +125,11 @@ def log_likelihoods(values: np.ndarray, size: int, texts: list[np.ndarray]) -> n
     p, ends = unpacked(values, size), np.cumsum([0, *map(len, texts)])
     if not ends[-1]:
         return np.zeros(len(texts))
-    ids, around, found = np.concatenate(texts), np.concatenate([contexts(x) for x in texts]), []
-    for k in range(0, len(ids), BATCH):
-        own = ids[k : k + BATCH].astype(np.int64)
-        _, _, group, member = predicted(p, around[k : k + BATCH], own)
+    (row, places), found = laid_out(texts), []
+    for k in range(0, len(places), BATCH):
+        here = places[k : k + BATCH]
+        own = row[here].astype(np.int64)
+        _, _, group, member = predicted(p, contexts(row, here), own)
         at = np.arange(len(own))
         found.append(np.log(group[at, own // size]) + np.log(member[at, own % size]))
     sums = np.concatenate([[0.0], np.cumsum(np.concatenate(found), dtype=np.float64)])
@@ -117,20 +138,20 @@ def log_likelihoods(values: np.ndarray, size: int, texts: list[np.ndarray]) -> n
 
 def train(values: np.ndarray, size: int, around: np.ndarray, ids: np.ndarray, squares: np.ndarray) -> None:
     """One Adagrad step on a batch; changes ``values`` and the sums of squared slopes."""
-    p, slopes = unpacked(values, size), np.zeros_like(values)
-    g, at = unpacked(slopes, size), np.arange(len(ids))
+    p, q, at = unpacked(values, size), unpacked(squares, size), np.arange(len(ids))
     x, hidden, group, member = predicted(p, around, ids)
     group[at, ids // size] -= 1
     member[at, ids % size] -= 1
     group /= len(ids)
     member /= len(ids)
-    g["group"][:], g["group_bias"][:], g["member"][:] = hidden.T @ group, group.sum(0), hidden.T @ member
-    _add_rows(g["member_bias"], ids // size, member)
     back = (group @ p["group"].T + member @ p["member"].T) * (1 - hidden**2)
-    g["hidden"][:], g["hidden_bias"][:] = x.T @ back, back.sum(0)
-    _add_rows(g["embedding"], around.ravel(), (back @ p["hidden"].T).reshape(-1, WIDTH))
-    squares += slopes**2
-    values -= RATE * slopes / np.sqrt(squares + 1e-8)
+    words, embedding = _summed_rows(around.ravel(), (back @ p["hidden"].T).reshape(-1, WIDTH))
+    groups, member_bias = _summed_rows(ids // size, member)
+    _step(p["embedding"], q["embedding"], embedding, words)
+    _step(p["member_bias"], q["member_bias"], member_bias, groups)
+    slopes = {"hidden": x.T @ back, "hidden_bias": back.sum(0), "group": hidden.T @ group, "group_bias": group.sum(0), "member": hidden.T @ member}
+    for k, slope in slopes.items():
+        _step(p[k], q[k], slope)
 
 
 def subword_ids(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -189,13 +210,12 @@ def learned(batches: Iterator[pa.RecordBatch], start: np.ndarray, size: int, tur
     encoder.cache_clear()  # workers that have encoded texts hold it until then
     own, squares, seen = start.copy(), np.full(len(start), 1e-4, np.float32), 0
     for found in (x for batch in batches for x in id_lists(batch[0])):
-        around = np.concatenate([contexts(ids)[turn::rounds] for ids in found])
-        words = np.concatenate([ids[turn::rounds] for ids in found])
-        order = np.random.default_rng(turn).permutation(len(words))
-        for k in range(0, len(words), BATCH):
-            at = order[k : k + BATCH]
-            train(own, size, around[at], words[at].astype(np.int64), squares)
-        seen += len(words)
+        row, places = laid_out(found, turn, rounds)
+        places = places[np.random.default_rng(turn).permutation(len(places))]
+        for k in range(0, len(places), BATCH):
+            at = places[k : k + BATCH]
+            train(own, size, contexts(row, at), row[at].astype(np.int64), squares)
+        seen += len(places)
     if seen:
         columns = [pa.array(np.arange(len(own))), pa.array(own.astype(np.float64) * seen), pa.array(np.full(len(own), float(seen)))]
         yield pa.RecordBatch.from_arrays(columns, ["k", "value", "weight"])

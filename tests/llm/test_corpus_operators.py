@@ -184,6 +184,25 @@ def test_scores_tell_rare_words_apart_and_learn_from_every_place(spark):
     assert np.array_equal(np.bincount(seen), counts)
 
 
+def test_contexts_end_with_their_text():
+    texts = [np.array(x, "<u2") for x in ([5, 6, 7, 8], [], [9])]
+    row, places = masked_model.laid_out(texts)
+    assert row[places].tolist() == [5, 6, 7, 8, 9]
+    assert masked_model.contexts(row, places).tolist() == [[0, 0, 6, 7], [0, 5, 7, 8], [5, 6, 8, 0], [6, 7, 0, 0], [0, 0, 0, 0]]
+    assert [row[masked_model.laid_out(texts, turn, 3)[1]].tolist() for turn in range(3)] == [[5, 8, 9], [6], [7]]
+
+
+def test_a_training_step_moves_what_it_saw_and_lowers_the_loss():
+    counts = np.arange(50, 0, -1.0)
+    values, size = masked_model.first_parameters(counts), masked_model.group_size(len(counts))
+    text, before, squares = np.array([3, 4, 5, 3, 4, 5], "<u2"), values.copy(), np.full(len(values), 1e-4, np.float32)
+    row, places = masked_model.laid_out([text])
+    masked_model.train(values, size, masked_model.contexts(row, places), text.astype(np.int64), squares)
+    moved = {k: (x != masked_model.unpacked(before, size)[k]).any(axis=-1) for k, x in masked_model.unpacked(values, size).items()}
+    assert np.flatnonzero(moved["embedding"]).tolist() == [0, 3, 4, 5] and np.flatnonzero(moved["member_bias"]).tolist() == [0]
+    assert masked_model.log_likelihoods(values, size, [text]) > masked_model.log_likelihoods(before, size, [text])
+
+
 def test_near_vectors_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 16))
